@@ -1 +1,17 @@
-"""End-to-end jobs: each reads tables from a folder and returns a DataFrame."""
+"""End-to-end jobs: each reads tables from a folder and returns a DataFrame.
+
+``sql/`` holds, per report, an independent SQL statement of the same result
+over views named ``registered``, ``app_loaded`` and ``event_log``; the test
+suite runs it with DuckDB and compares.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL statement for report ``name``."""
+    return (SQL_DIR / f"{name}.sql").read_text()

@@ -162,6 +162,7 @@ def write_event_table(
 
 def register_table(spark: SparkSession, name: str, path: str, event: str) -> None:
     """(Re)register ``path`` as external catalog table ``name`` and list its partitions."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table_schema(event).fields)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=table_schema(event))
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (date) LOCATION '{path}'")
     spark.catalog.recoverPartitions(name)
