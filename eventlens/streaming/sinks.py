@@ -1,0 +1,43 @@
+"""Exactly-once appends from ``foreachBatch``.
+
+Spark may run a micro-batch again after a failure, with the same batch id and
+the same input. Each append of a batch is recorded in a small commit table
+after it succeeds; a rerun skips the parts already recorded, so no output is
+doubled and none is lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.sources.tables import path_exists
+
+COMMITS_SCHEMA = "batch_id bigint, part string"
+
+
+class BatchCommits:
+    """The set of (batch_id, part) appends already done, stored under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def done(self, batch_id: int) -> set[str]:
+        if not path_exists(self.spark, self.path):
+            return set()
+        rows = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path).where(F.col("batch_id") == batch_id).collect()
+        return {r.part for r in rows}
+
+    def record(self, batch_id: int, part: str) -> None:
+        row = self.spark.createDataFrame([(batch_id, part)], COMMITS_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.path)
+
+
+def append_once(commits: BatchCommits, batch_id: int, part: str, write, done: set[str] | None = None) -> None:
+    """Run ``write()`` for (batch_id, part) unless it was already recorded."""
+    done = commits.done(batch_id) if done is None else done
+    if part in done:
+        return
+    write()
+    commits.record(batch_id, part)
