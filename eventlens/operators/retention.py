@@ -193,7 +193,9 @@ def retention_weekly_date_range(registered: DataFrame, app_loaded: DataFrame, st
         raise ValueError("start must not be after end")
     lo, hi = load_window_for_registrations(start, end)
     regs = registered.where(F.col("date").between(F.lit(start), F.lit(end)))
-    loads = app_loaded.where(F.col("date").between(F.lit(lo), F.lit(hi)))
+    # Loads are matched by time; their date partition only prunes the scan. The
+    # null-date partition is kept in case a load has a time but no date.
+    loads = app_loaded.where(F.col("date").between(F.lit(lo), F.lit(hi)) | F.col("date").isNull())
     reg_side = regs.where(F.col("initiator_id").isNotNull()).select(
         "initiator_id",
         F.lit(True).alias("is_reg"),
