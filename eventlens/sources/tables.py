@@ -46,6 +46,28 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_LOG_SCHEMA).parquet(path)
 
 
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw JSON-lines landing files as rows of ``line``, ``source_file``, ``arrived_at``.
+
+    ``arrived_at`` is the file's modification time. Each line is one row, in
+    the layout the parsers and ingest jobs take.
+    """
+    return spark.read.format("text").load(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+
+
+def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
+    """The seven raw fields of every line that is one JSON object, plus ``time`` and ``date``."""
+    from eventlens.functions.parsing import parse_lines
+    from eventlens.sources.schemas import RAW_FIELDS
+
+    parsed = parse_lines(read_raw_lines(spark, path), keep=[])
+    return parsed.where("is_object").select(*RAW_FIELDS, "time", "date")
+
+
 def read_event_table(spark: SparkSession, path: str, event: str) -> DataFrame:
     """An event table by path, with its fixed schema (no inference pass).
 

@@ -147,3 +147,20 @@ def test_bucketed_tables_are_bucketed(spark, tmp_root):
     assert desc.get("Num Buckets") == "4"
     assert "initiator_id" in desc.get("Bucket Columns", "")
     assert spark.table(f"{db}.app_loaded").count() == 3
+
+
+def test_raw_json_lines_files(spark, tmp_root):
+    from eventlens.plans.ingest import ingest_event_log, read_tables
+    from eventlens.sources.tables import read_raw_events, read_raw_lines
+
+    path = os.path.join(tmp_root, "landing")
+    os.makedirs(path)
+    with open(os.path.join(path, "events-000.jsonl"), "w") as f:
+        f.write("\n".join(LINES) + "\n")
+    events = read_raw_events(spark, path)
+    assert events.count() == 7
+    assert set(events.columns) >= {"initiator_id", "timestamp", "event", "campaign", "time", "date"}
+    db = ingest.new_database_name("t")
+    ingest_event_log(spark, read_raw_lines(spark, path), tmp_root + "/out", db)
+    assert {r.table: 0 for r in read_tables(spark, db).collect()} == {"registered": 0, "app_loaded": 0}
+    assert read_tables(spark, db).count() == 4
