@@ -182,9 +182,9 @@ def merge_event_tables(
     """Merge new rows into the stored tables so every distinct row is stored once.
 
     Stored and new rows are unioned and de-duplicated on all five columns
-    (nulls equal); the result is first written to a staging folder under the
-    shared checkpoint folder, then replaces the table, so the table is never
-    read and overwritten by the same job. Running it again with the same new
+    (nulls equal); the result is first written, unpartitioned, to a staging
+    folder under the shared checkpoint folder, then replaces the table by
+    date partition, so the table is never read and overwritten by the same job. Running it again with the same new
     rows leaves the tables unchanged.
     """
     for event, new_rows in new_tables.items():
@@ -192,7 +192,7 @@ def merge_event_tables(
         stored = conform_event_table(spark.table(name), event)
         merged = stored.unionByName(conform_event_table(new_rows, event)).distinct()
         staging = fresh_dir(spark, f"merge-{event}")
-        cluster_by_date(merged, num_partitions).write.mode("errorifexists").partitionBy("date").parquet(staging)
+        merged.write.mode("errorifexists").parquet(staging)
         staged = spark.read.schema(stored.schema).parquet(staging)
         path = write_event_table(staged, root, event, mode="overwrite", num_partitions=num_partitions)
         register_table(spark, name, path, event)
