@@ -112,25 +112,33 @@ def stream_dedupe(
     (Parquet) exactly once via the checkpointed file sink.
     """
     memory = DEDUPE_MEMORY
+    # Pandas receives timestamps as wall-clock times of the session zone.
+    zone = spark.conf.get("spark.sql.session.timeZone")
 
     def keep_first_deliveries(key, frames, state):
         # Defined inside the job so it is shipped to Python workers by value.
         if state.hasTimedOut:
             state.remove()
             return
+        frames = [f for f in frames if len(f)]
+        if not frames:
+            return
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         kept_at = pd.Timestamp(state.get[0]) if state.exists else None
-        batch = pd.concat(list(frames), ignore_index=True).sort_values(["arrived_at", "source_file", "line_no"])
+        if len(batch) > 1:
+            batch = batch.sort_values(["arrived_at", "source_file", "line_no"], ignore_index=True)
         keep = []
         for i, arrived in enumerate(batch["arrived_at"]):
             arrived = pd.Timestamp(arrived)
             if kept_at is None or arrived - kept_at > memory:
                 keep.append(i)
                 kept_at = arrived
-        if kept_at is not None:
-            state.update((kept_at.to_pydatetime(),))
-            state.setTimeoutTimestamp(int((kept_at + memory).timestamp() * 1000) + 1)
-        if keep:
-            yield batch.iloc[keep][["line_id", "source_file", "line_no", "arrived_at", "line"]]
+        if not keep:
+            return
+        state.update((kept_at.to_pydatetime(),))
+        expires = (kept_at + memory).tz_localize(zone, ambiguous=True, nonexistent="shift_forward")
+        state.setTimeoutTimestamp(int(expires.timestamp() * 1000) + 1)
+        yield batch if len(keep) == len(batch) else batch.iloc[keep]
 
     kept = (
         stream.withWatermark("arrived_at", lateness)
