@@ -149,3 +149,27 @@ def return_time_quantiles(registered: DataFrame, app_loaded: DataFrame, accuracy
         F.when(F.col("users") > 0, F.col("_q")[0]).alias("p50_hours"),
         F.when(F.col("users") > 0, F.col("_q")[1]).alias("p90_hours"),
     )
+
+
+def registrations_funnel_daily(registered: DataFrame, app_loaded: DataFrame, days: int = 7) -> DataFrame:
+    """Per UTC date of users' first registration: users, those loading the same
+    day after registering, and those loading within ``days`` days after it.
+
+    A load counts when its time is strictly after the first registration;
+    ``loaded_same_day`` needs it on the registration's UTC date and
+    ``loaded_within_7_days`` within seven times 24 hours.
+    """
+    first = first_registration_times(registered)
+    loads = _timed(app_loaded).select("initiator_id", F.col("time").alias("t"))
+    after = loads.join(first, "initiator_id").where(
+        (F.col("t") > F.col("first")) & (F.col("t") <= F.col("first") + F.expr(f"INTERVAL {int(days)} DAYS"))
+    )
+    per_user = after.groupBy("initiator_id").agg(
+        F.bool_or(utc_date("t") == utc_date("first")).alias("same_day"),
+    )
+    joined = first.join(per_user, "initiator_id", "left")
+    return joined.groupBy(utc_date("first").alias("date")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.coalesce("same_day", F.lit(False))).alias("loaded_same_day"),
+        F.count_if(F.col("same_day").isNotNull()).alias("loaded_within_7_days"),
+    )

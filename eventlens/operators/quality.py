@@ -210,3 +210,10 @@ def event_period_keys(registered: DataFrame, app_loaded: DataFrame) -> DataFrame
         )
 
     return keyed(registered, "registered").unionByName(keyed(app_loaded, "app_loaded"))
+
+
+def quarantine_summary(event_log: DataFrame) -> DataFrame:
+    """Per UTC day of arrival and reason: how many raw lines the ingest sets aside."""
+    bad = bad_log_lines(event_log).select("line_id", "reason")
+    arrivals = event_log.select("line_id", utc_date("arrived_at").alias("arrival_date"))
+    return bad.join(arrivals, "line_id").groupBy("arrival_date", "reason").agg(F.count(F.lit(1)).alias("lines"))

@@ -123,6 +123,10 @@ def retention_by_campaign_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.retention_by_campaign_weekly(parse_lines(event_log(spark, folder), keep=[]))
 
 
+def registrations_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.registrations_funnel_daily(*_both(spark, folder))
+
+
 def approx_return_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.return_time_quantiles(*_both(spark, folder))
 
@@ -202,6 +206,10 @@ def parse_event_log(spark: SparkSession, folder: str) -> DataFrame:
     return _parse_event_log(event_log(spark, folder))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_summary(event_log(spark, folder))
+
+
 def unknown_event_types(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unknown_event_types(event_log(spark, folder))
 
