@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +47,34 @@ def event_rows(event_log: DataFrame, event: str, line_col: str = "line") -> Data
     return project_event_table(filter_event_type(parsed.where("is_object"), event), event)
 
 
+def stored_event_rows(event_log: DataFrame, line_col: str = "line") -> DataFrame:
+    """Rows of every stored event type from raw lines, each line parsed once.
+
+    Columns: ``channel, device_type, event, time, initiator_id, date``; the
+    pre-filter keeps only lines that can hold a stored event type.
+    """
+    line = F.col(line_col)
+    candidates = event_log.where(
+        functools.reduce(lambda a, b: a | b, [line.contains(e) for e in EVENT_ATTRIBUTE]) | line.contains("\\u")
+    )
+    parsed = parse_lines(candidates, line_col=line_col, keep=[])
+    return parsed.where(F.col("is_object") & F.col("event").isin(*EVENT_ATTRIBUTE)).select(
+        "channel", "device_type", "event", "time", "initiator_id", "date"
+    )
+
+
+def tables_from_rows(rows: DataFrame) -> dict[str, DataFrame]:
+    """Split :func:`stored_event_rows` output into one frame per stored event type."""
+    return {event: project_event_table(filter_event_type(rows, event), event) for event in EVENT_ATTRIBUTE}
+
+
 def split_events(event_log: DataFrame, line_col: str = "line") -> dict[str, DataFrame]:
     """Fan raw lines out into one lazy table per stored event type.
 
     Each table's plan reads only the line column and parses only lines that
-    can hold its event, so nothing has to be cached between the two writes.
+    can hold its event. Writers that produce both tables should rather parse
+    once with :func:`stored_event_rows` and persist the result
+    (see :func:`eventlens.plans.ingest.ingest_event_log`).
     """
     return {event: event_rows(event_log, event, line_col) for event in EVENT_ATTRIBUTE}
 

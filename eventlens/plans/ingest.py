@@ -23,11 +23,13 @@ Variants:
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.events import split_events
+from eventlens.operators.events import split_events, stored_event_rows, tables_from_rows
 from eventlens.session import fresh_dir
 from eventlens.sources.schemas import EVENT_ATTRIBUTE, conform_event_table
 from eventlens.sources.tables import (
@@ -44,6 +46,21 @@ from eventlens.sources.tables import (
 EVENTS = tuple(EVENT_ATTRIBUTE)
 
 
+@contextmanager
+def parsed_once(event_log: DataFrame, line_col: str = "line"):
+    """Both tables' rows from one scan and one parse of the raw lines.
+
+    The typed rows (six narrow columns, far smaller than the raw text) are
+    persisted to memory and local disk while both tables are written, then
+    released; a lost cached block is recomputed from its own input split.
+    """
+    rows = stored_event_rows(event_log, line_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield tables_from_rows(rows)
+    finally:
+        rows.unpersist()
+
+
 def ensure_database(spark: SparkSession, database: str, root: str) -> str:
     """Create catalog database ``database`` (stored under ``root``) if absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_catalog'")
@@ -107,7 +124,8 @@ def ingest_event_log(
     """
     if num_partitions is not None:
         check_partitions(num_partitions)
-    return store_tables(spark, split_events(event_log, line_col), root, database, overwrite, num_partitions)
+    with parsed_once(event_log, line_col) as tables:
+        return store_tables(spark, tables, root, database, overwrite, num_partitions)
 
 
 def write_sorted_bucketed_tables(
@@ -126,11 +144,18 @@ def write_sorted_bucketed_tables(
     if isinstance(buckets, bool) or not isinstance(buckets, int) or buckets < 1:
         raise ValueError(f"buckets must be a positive integer, got {buckets!r}")
     ensure_database(spark, database, root)
-    paths = {}
-    for event, rows in split_events(event_log, line_col).items():
+    for event in EVENTS:
         name = f"{database}.{event}"
         if spark.catalog.tableExists(name) or path_exists(spark, table_path(root, event)):
             raise FileExistsError(f"table {name} already exists")
+    with parsed_once(event_log, line_col) as tables:
+        return _write_bucketed(tables, root, database, buckets)
+
+
+def _write_bucketed(tables: dict[str, DataFrame], root: str, database: str, buckets: int) -> dict[str, str]:
+    paths = {}
+    for event, rows in tables.items():
+        name = f"{database}.{event}"
         shaped = conform_event_table(rows, event).hint("rebalance", "initiator_id")
         (
             shaped.write.format("parquet")
@@ -165,9 +190,10 @@ def ingest_replace_dates(
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        for event, rows in split_events(event_log, line_col).items():
-            shaped = cluster_by_date(conform_event_table(rows, event), num_partitions)
-            shaped.write.mode("overwrite").insertInto(f"{database}.{event}")
+        with parsed_once(event_log, line_col) as tables:
+            for event, rows in tables.items():
+                shaped = cluster_by_date(conform_event_table(rows, event), num_partitions)
+                shaped.write.mode("overwrite").insertInto(f"{database}.{event}")
     finally:
         spark.conf.set(key, previous)
 
@@ -247,21 +273,23 @@ def ingest_incremental_files(
         batch_files = order[start : start + files_per_batch]
         batch_id = uuid.uuid4().hex
         lines = event_log.where(F.col("source_file").isin(batch_files))
-        tables = split_events(lines)
-        for event in EVENTS:
-            todo = [f for f in batch_files if (f, event) not in done_pairs]
-            if not todo:
-                continue
-            rows = tables[event] if len(todo) == len(batch_files) else split_events(event_log.where(F.col("source_file").isin(todo)))[event]
-            path = write_event_table(rows, root, event, mode="append", num_partitions=num_partitions)
-            record = spark.createDataFrame([(f, event, batch_id) for f in todo], "source_file string, table string, batch string")
-            record.coalesce(1).write.mode("append").parquet(commit_log_path(root))
-            name = f"{database}.{event}"
-            if not spark.catalog.tableExists(name):
-                register_table(spark, name, path, event)
-            else:
-                spark.catalog.recoverPartitions(name)
-                spark.catalog.refreshTable(name)
+        with parsed_once(lines) as tables:
+            for event in EVENTS:
+                todo = [f for f in batch_files if (f, event) not in done_pairs]
+                if not todo:
+                    continue
+                rows = tables[event]
+                if len(todo) < len(batch_files):
+                    rows = split_events(event_log.where(F.col("source_file").isin(todo)))[event]
+                path = write_event_table(rows, root, event, mode="append", num_partitions=num_partitions)
+                record = spark.createDataFrame([(f, event, batch_id) for f in todo], "source_file string, table string, batch string")
+                record.coalesce(1).write.mode("append").parquet(commit_log_path(root))
+                name = f"{database}.{event}"
+                if not spark.catalog.tableExists(name):
+                    register_table(spark, name, path, event)
+                else:
+                    spark.catalog.recoverPartitions(name)
+                    spark.catalog.refreshTable(name)
         batches += 1
     for event in EVENTS:
         name = f"{database}.{event}"

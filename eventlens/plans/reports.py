@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.functions.metrics import retention_summary_text
 from eventlens.functions.parsing import parse_event_log as _parse_event_log

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.activity import SUMMARY_COLUMNS
-from eventlens.operators.events import split_events
 from eventlens.session import fresh_dir
 from eventlens.sources.tables import path_exists, read_event_log
 
@@ -114,6 +113,7 @@ def upsert_user_summary(spark: SparkSession, root: str, registered: DataFrame, a
 
 def upsert_user_summary_job(spark: SparkSession, folder: str, files_per_batch: int = 40) -> DataFrame:
     """Build the summary from the stored tables, then upsert the raw log's rows file batch by file batch."""
+    from eventlens.plans.ingest import parsed_once
     from eventlens.plans.reports import app_loaded, registered
 
     root = fresh_dir(spark, "summary")
@@ -123,6 +123,6 @@ def upsert_user_summary_job(spark: SparkSession, folder: str, files_per_batch: i
     files = [r.source_file for r in log.groupBy("source_file").agg(F.max("arrived_at").alias("a")).orderBy("a", "source_file").collect()]
     for start in range(0, len(files), files_per_batch):
         chunk = log.where(F.col("source_file").isin(files[start : start + files_per_batch]))
-        tables = split_events(chunk)
-        upsert_user_summary(spark, root, tables["registered"], tables["app_loaded"])
+        with parsed_once(chunk) as tables:
+            upsert_user_summary(spark, root, tables["registered"], tables["app_loaded"])
     return read_summary(spark, root)

@@ -13,6 +13,7 @@ from collections import Counter
 from decimal import Decimal
 
 TABLES = ("registered", "app_loaded", "event_log")
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _norm(v):
@@ -21,7 +22,7 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
-        return ("ts", int(v.timestamp() * 1_000_000) if False else round((v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1)))
+        return ("ts", (v - EPOCH) // dt.timedelta(microseconds=1))
     if isinstance(v, dt.date):
         return ("d", v.toordinal())
     if isinstance(v, (float, Decimal)):
