@@ -19,19 +19,25 @@ STORED_EVENTS = tuple(EVENT_ATTRIBUTE)
 MS_PER_DAY = 86_400_000
 
 
-def bad_log_lines(event_log: DataFrame) -> DataFrame:
-    """Raw lines that cannot give a complete event, with the first failing reason.
+def first_failure():
+    """The first check a parsed line fails, or null when it gives a complete event.
 
-    Reasons, checked in order: not_object, no_event, bad_id, bad_time.
+    Checks, in order: not_object, no_event, bad_id, bad_time.
     """
-    parsed = parse_lines(event_log, keep=["line_id", "source_file", "line_no", "line"])
-    reason = (
+    return (
         F.when(~F.col("is_object"), "not_object")
         .when(F.col("event").isNull(), "no_event")
         .when(F.col("initiator_id").isNull(), "bad_id")
         .when(F.col("time").isNull(), "bad_time")
     )
-    return parsed.select("line_id", "source_file", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+
+
+def bad_log_lines(event_log: DataFrame) -> DataFrame:
+    """Raw lines that cannot give a complete event, with the first failing reason."""
+    parsed = parse_lines(event_log, keep=["line_id", "source_file", "line_no", "line"])
+    return parsed.select("line_id", "source_file", "line_no", first_failure().alias("reason"), "line").where(
+        F.col("reason").isNotNull()
+    )
 
 
 def unknown_event_types(event_log: DataFrame) -> DataFrame:
@@ -214,6 +220,8 @@ def event_period_keys(registered: DataFrame, app_loaded: DataFrame) -> DataFrame
 
 def quarantine_summary(event_log: DataFrame) -> DataFrame:
     """Per UTC day of arrival and reason: how many raw lines the ingest sets aside."""
-    bad = bad_log_lines(event_log).select("line_id", "reason")
-    arrivals = event_log.select("line_id", utc_date("arrived_at").alias("arrival_date"))
-    return bad.join(arrivals, "line_id").groupBy("arrival_date", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    parsed = parse_lines(event_log, keep=["arrived_at"])
+    bad = parsed.select(utc_date("arrived_at").alias("arrival_date"), first_failure().alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+    return bad.groupBy("arrival_date", "reason").agg(F.count(F.lit(1)).alias("lines"))
