@@ -164,3 +164,25 @@ def test_raw_json_lines_files(spark, tmp_root):
     ingest_event_log(spark, read_raw_lines(spark, path), tmp_root + "/out", db)
     assert {r.table: 0 for r in read_tables(spark, db).collect()} == {"registered": 0, "app_loaded": 0}
     assert read_tables(spark, db).count() == 4
+
+
+def test_command_line_jobs(spark, tmp_root):
+    from eventlens.__main__ import parser, run
+
+    path = os.path.join(tmp_root, "raw")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.jsonl"), "w") as f:
+        f.write("\n".join(LINES) + "\n")
+    root = os.path.join(tmp_root, "tables")
+    db = ingest.new_database_name("cli")
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_root}/catalog'")
+    run(parser().parse_args(["ingest", "-i", path, "-o", root, "-b", "4", "--database", db]), spark)
+    # Registered on Sunday 2024-12-01; the load on Monday 2024-12-09 is two calendar weeks later.
+    line = run(parser().parse_args(["retention", "-t", root, "-p", "week"]), spark)
+    assert line == "target: 0.0 / total: 2.0 = metric: 0.00 %"
+    line = run(parser().parse_args(["retention", "-t", root, "-p", "month"]), spark)
+    assert line == "target: 0.0 / total: 2.0 = metric: 0.00 %"
+    with pytest.raises(SystemExit):
+        parser().parse_args(["ingest", "-i", path, "-o", root, "-b", "1001"])
+    with pytest.raises(SystemExit):
+        parser().parse_args(["retention", "-t", root, "-p", "day"])
