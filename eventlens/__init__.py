@@ -4,7 +4,7 @@ The package is a set of lazy DataFrame and Column functions built from Spark's
 own expressions:
 
 * ``eventlens.functions`` - column expressions: JSON line parsing, UTC dates,
-  calendar periods and the original job's text period keys, rounding.
+  calendar periods and the legacy text period keys, rounding.
 * ``eventlens.sources`` - schemas, readers and writers for the raw log and the
   two date-partitioned event tables.
 * ``eventlens.operators`` - relational building blocks: event splitting,

@@ -37,7 +37,7 @@ def parser() -> argparse.ArgumentParser:
     ret = sub.add_parser("retention", help="print next-period retention from stored tables")
     ret.add_argument("-t", "--table-path", required=True, help="root folder of the tables")
     ret.add_argument("-p", "--period", choices=["week", "month", "year"], default="week")
-    ret.add_argument("--label-keys", action="store_true", help="use the original year-and-ISO-week keys (week only)")
+    ret.add_argument("--label-keys", action="store_true", help="use the legacy year-and-ISO-week keys (week only)")
     return p
 
 

@@ -4,10 +4,10 @@ Two families of keys exist:
 
 * calendar keys - the first day of the UTC week (Monday), month or year; the
   next period is found by date arithmetic, so New Year needs no special case;
-* label keys - the original job's text keys: calendar year, ``-``, unpadded
+* label keys - the legacy text keys: calendar year, ``-``, unpadded
   ISO week (``2020-53``), or year, ``-``, unpadded month (``2020-12``), or the
   integer year. The week label pairs the calendar year with the ISO week, so
-  days around New Year get the wrong key; it is kept for parity.
+  days around New Year get the wrong key; they are kept so existing reports can be reproduced.
 
 Every function works on the UTC date of an instant and never on the session
 time zone, so results do not depend on ``spark.sql.session.timeZone``.
@@ -69,7 +69,7 @@ def check_period(period: str) -> str:
 
 
 def this_week_key(d) -> Column:
-    """Original week label: calendar year, '-', unpadded ISO week (2020-12-31 -> '2020-53')."""
+    """Legacy week label: calendar year, '-', unpadded ISO week (2020-12-31 -> '2020-53')."""
     d = _col(d)
     return F.concat(F.year(d).cast("string"), F.lit("-"), F.weekofyear(d).cast("string"))
 
@@ -113,7 +113,7 @@ def week_label_code(d) -> Column:
 def period_keys(period: str, label: bool = False):
     """(this, next) key builders over a DATE column for a named period.
 
-    ``label=True`` gives the original text keys; otherwise calendar start dates.
+    ``label=True`` gives the legacy text keys; otherwise calendar start dates.
     """
     check_period(period)
     if label:

@@ -199,7 +199,7 @@ def dedupe_event_log(event_log: DataFrame) -> DataFrame:
 
 
 def event_period_keys(registered: DataFrame, app_loaded: DataFrame) -> DataFrame:
-    """Every stored row with its original text and integer period keys (this and next)."""
+    """Every stored row with its legacy text and integer period keys (this and next)."""
 
     def keyed(df: DataFrame, table: str) -> DataFrame:
         d = utc_date("time")

@@ -12,7 +12,7 @@ Definitions shared by every variant:
   decimal arithmetic, as a double; null when total is 0.
 
 Periods: ``week`` (Monday-start UTC calendar weeks), ``month``, ``year`` and
-``week_label`` (the original job's year-and-ISO-week text keys).
+``week_label`` (the legacy year-and-ISO-week text keys).
 
 Plan: the metric needs one flag per user, not the matching pairs. Rows are
 keyed by (user, period, key), where a registration's key is the period after
@@ -109,8 +109,8 @@ def retention_counts(registered: DataFrame, app_loaded: DataFrame, periods=ALL_P
 def retention(registered: DataFrame, app_loaded: DataFrame, period: str = "week", keys: str = "calendar") -> DataFrame:
     """Retention for one period: a row of period, target, total, metric_pct.
 
-    ``period`` is week, month or year; ``keys="label"`` uses the original
-    job's week keys (period reported as ``week_label``).
+    ``period`` is week, month or year; ``keys="label"`` uses the legacy
+    year-and-ISO-week keys (period reported as ``week_label``).
     """
     if period not in ("week", "month", "year"):
         raise ValueError(f"period must be week, month or year, got {period!r}")

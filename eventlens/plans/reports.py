@@ -44,7 +44,7 @@ def retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_weekly_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly retention on the original year-and-ISO-week text keys."""
+    """Weekly retention on the legacy year-and-ISO-week text keys."""
     return retention.retention(*_both(spark, folder), period="week", keys="label")
 
 
@@ -64,7 +64,7 @@ def retention_all_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The printed retention line per period, in the original job's wording."""
+    """The printed retention line per period, in the legacy report wording."""
     counts = retention.retention_counts(*_both(spark, folder), ["week", "month", "year"])
     return counts.select("period", retention_summary_text("target", "total").alias("summary"))
 

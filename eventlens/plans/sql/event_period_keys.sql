@@ -1,4 +1,4 @@
--- Every stored row with the original text and integer period keys.
+-- Every stored row with the legacy text and integer period keys.
 WITH rows AS (
   SELECT 'registered' AS "table", initiator_id, time FROM registered
   UNION ALL SELECT 'app_loaded', initiator_id, time FROM app_loaded),
