@@ -39,6 +39,7 @@ from eventlens.sources.tables import (
     combine_tables,
     path_exists,
     register_table,
+    spread_small_writes,
     table_path,
     write_event_table,
 )
@@ -148,7 +149,7 @@ def write_sorted_bucketed_tables(
         name = f"{database}.{event}"
         if spark.catalog.tableExists(name) or path_exists(spark, table_path(root, event)):
             raise FileExistsError(f"table {name} already exists")
-    with parsed_once(event_log, line_col) as tables:
+    with parsed_once(event_log, line_col) as tables, spread_small_writes(spark):
         return _write_bucketed(tables, root, database, buckets)
 
 
@@ -190,7 +191,7 @@ def ingest_replace_dates(
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        with parsed_once(event_log, line_col) as tables:
+        with parsed_once(event_log, line_col) as tables, spread_small_writes(spark):
             for event, rows in tables.items():
                 shaped = cluster_by_date(conform_event_table(rows, event), num_partitions)
                 shaped.write.mode("overwrite").insertInto(f"{database}.{event}")

@@ -7,6 +7,8 @@ external tables named after the event type.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +132,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+@contextmanager
+def spread_small_writes(spark: SparkSession):
+    """Let adaptive execution keep several write tasks for small inputs.
+
+    Partitioned writes of little data over many dates otherwise collapse
+    into one task that writes every date's file in turn. Lowering the
+    minimum coalesced partition size only matters below the advisory size,
+    so large writes are planned exactly as before.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "1b")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def cluster_by_date(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Group each date's rows into few tasks before a partitioned write.
 
@@ -175,10 +198,11 @@ def write_event_table(
         if table_name is None:
             raise ValueError("bucketed tables must be catalog tables; pass table_name")
         writer = writer.bucketBy(buckets, "initiator_id").sortBy("initiator_id", "time")
-    if table_name is None:
-        writer.save()
-    else:
-        writer.saveAsTable(table_name)
+    with spread_small_writes(df.sparkSession):
+        if table_name is None:
+            writer.save()
+        else:
+            writer.saveAsTable(table_name)
     return path
 
 
