@@ -47,17 +47,20 @@ def event_rows(event_log: DataFrame, event: str, line_col: str = "line") -> Data
     return project_event_table(filter_event_type(parsed.where("is_object"), event), event)
 
 
+def stored_event_candidates(event_log: DataFrame, line_col: str = "line") -> DataFrame:
+    """Raw lines that may hold any stored event type (see :func:`may_hold_event`)."""
+    line = F.col(line_col)
+    holds = functools.reduce(lambda a, b: a | b, [line.contains(e) for e in EVENT_ATTRIBUTE])
+    return event_log.where(holds | line.contains("\\u"))
+
+
 def stored_event_rows(event_log: DataFrame, line_col: str = "line") -> DataFrame:
     """Rows of every stored event type from raw lines, each line parsed once.
 
     Columns: ``channel, device_type, event, time, initiator_id, date``; the
     pre-filter keeps only lines that can hold a stored event type.
     """
-    line = F.col(line_col)
-    candidates = event_log.where(
-        functools.reduce(lambda a, b: a | b, [line.contains(e) for e in EVENT_ATTRIBUTE]) | line.contains("\\u")
-    )
-    parsed = parse_lines(candidates, line_col=line_col, keep=[])
+    parsed = parse_lines(stored_event_candidates(event_log, line_col), line_col=line_col, keep=[])
     return parsed.where(F.col("is_object") & F.col("event").isin(*EVENT_ATTRIBUTE)).select(
         "channel", "device_type", "event", "time", "initiator_id", "date"
     )

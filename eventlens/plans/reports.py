@@ -16,6 +16,7 @@ from eventlens.functions.metrics import retention_summary_text
 from eventlens.functions.parsing import parse_event_log as _parse_event_log
 from eventlens.functions.parsing import parse_lines
 from eventlens.operators import activity, approx, cohorts, quality, retention
+from eventlens.operators.events import stored_event_candidates
 from eventlens.sources.tables import read_event_log, read_event_table
 
 
@@ -119,7 +120,8 @@ def retention_by_channel_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_by_campaign_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.retention_by_campaign_weekly(parse_lines(event_log(spark, folder), keep=[]))
+    lines = stored_event_candidates(event_log(spark, folder))
+    return cohorts.retention_by_campaign_weekly(parse_lines(lines, keep=[]))
 
 
 def registrations_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
