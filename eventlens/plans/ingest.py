@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.events import split_events, stored_event_rows, tables_from_rows
+from eventlens.operators.events import stored_event_rows, tables_from_rows
 from eventlens.session import fresh_dir
 from eventlens.sources.schemas import EVENT_ATTRIBUTE, conform_event_table
 from eventlens.sources.tables import (
@@ -225,16 +225,34 @@ def merge_event_tables(
         register_table(spark, name, path, event)
 
 
+COMMIT_SCHEMA = "source_file string, batch string"
+
+
 def commit_log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_committed_files"
 
 
 def committed_files(spark: SparkSession, root: str) -> DataFrame:
-    """(source_file, table) pairs already appended, from the durable commit record."""
+    """(source_file, batch) of every landing file already appended, from the durable record."""
     path = commit_log_path(root)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "source_file string, table string, batch string")
-    return spark.read.schema("source_file string, table string, batch string").parquet(path)
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+
+
+def _record(spark: SparkSession, root: str, files: list[str], batch: str) -> None:
+    rows = spark.createDataFrame([(f, batch) for f in files], COMMIT_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(commit_log_path(root))
+
+
+def _refresh_catalog(spark: SparkSession, root: str, database: str) -> None:
+    for event in EVENTS:
+        name = f"{database}.{event}"
+        if spark.catalog.tableExists(name):
+            spark.catalog.recoverPartitions(name)
+            spark.catalog.refreshTable(name)
+        elif path_exists(spark, table_path(root, event)):
+            register_table(spark, name, table_path(root, event), event)
 
 
 def ingest_incremental_files(
@@ -248,54 +266,42 @@ def ingest_incremental_files(
 ) -> int:
     """Append landing files in order of (arrived_at, source_file), each exactly once.
 
-    The durable record ``<root>/_committed_files`` lists every (file, table)
-    whose rows were appended. A batch appends a table's rows and then records
-    that table for the batch's files; a rerun or a restart skips recorded
-    pairs and redoes the rest, so no file is lost or doubled and a file's rows
-    end up in both tables. Appends only add files to date partitions; earlier
-    dates are never rewritten. ``max_batches`` stops early (the next run
-    resumes). Returns the number of batches run.
+    Each batch of files is staged for both tables, then published into both
+    by atomic renames (see :mod:`eventlens.sources.commit`), then recorded in
+    ``<root>/_committed_files``. A rerun skips recorded files; a restart first
+    finishes any batch that was chosen but not recorded, so a file's rows end
+    up in both tables or in neither, and never twice. Appends add files to
+    date partitions; earlier files are never rewritten. ``max_batches`` stops
+    early (the next run resumes). Returns the number of new batches run.
     """
+    from eventlens.sources.commit import chosen_batches, publish_batch, stage_batch
+
     if files_per_batch < 1:
         raise ValueError("files_per_batch must be at least 1")
     ensure_database(spark, database, root)
-    done = committed_files(spark, root)
+    recorded = {r.batch for r in committed_files(spark, root).select("batch").distinct().collect()}
+    for key in chosen_batches(spark, root):
+        if key not in recorded:
+            _record(spark, root, publish_batch(spark, root, key), key)
+    done = committed_files(spark, root).select("source_file").distinct()
     files = event_log.groupBy("source_file").agg(F.max("arrived_at").alias("arrived_at"))
-    pending = files.join(done.groupBy("source_file").agg(F.count(F.lit(1)).alias("_tables")), "source_file", "left").where(
-        F.coalesce(F.col("_tables"), F.lit(0)) < len(EVENTS)
-    )
+    pending = files.join(done, "source_file", "left_anti")
     # The file list is metadata (one row per landing file), like a file source's listing.
     order = [r.source_file for r in pending.orderBy("arrived_at", "source_file").select("source_file").collect()]
-    done_pairs = {(r.source_file, r.table) for r in done.join(pending.select("source_file"), "source_file", "left_semi").collect()}
     batches = 0
     for start in range(0, len(order), files_per_batch):
         if max_batches is not None and batches >= max_batches:
             break
         batch_files = order[start : start + files_per_batch]
-        batch_id = uuid.uuid4().hex
+        key = f"batch-{uuid.uuid4().hex}"
         lines = event_log.where(F.col("source_file").isin(batch_files))
         with parsed_once(lines) as tables:
-            for event in EVENTS:
-                todo = [f for f in batch_files if (f, event) not in done_pairs]
-                if not todo:
-                    continue
-                rows = tables[event]
-                if len(todo) < len(batch_files):
-                    rows = split_events(event_log.where(F.col("source_file").isin(todo)))[event]
-                path = write_event_table(rows, root, event, mode="append", num_partitions=num_partitions)
-                record = spark.createDataFrame([(f, event, batch_id) for f in todo], "source_file string, table string, batch string")
-                record.coalesce(1).write.mode("append").parquet(commit_log_path(root))
-                name = f"{database}.{event}"
-                if not spark.catalog.tableExists(name):
-                    register_table(spark, name, path, event)
-                else:
-                    spark.catalog.recoverPartitions(name)
-                    spark.catalog.refreshTable(name)
+            frames = {event: conform_event_table(rows, event) for event, rows in tables.items()}
+            stage_batch(spark, root, key, frames, batch_files, num_partitions)
+        _record(spark, root, publish_batch(spark, root, key), key)
+        _refresh_catalog(spark, root, database)
         batches += 1
-    for event in EVENTS:
-        name = f"{database}.{event}"
-        if not spark.catalog.tableExists(name) and path_exists(spark, table_path(root, event)):
-            register_table(spark, name, table_path(root, event), event)
+    _refresh_catalog(spark, root, database)
     return batches
 
 

@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.functions.parsing import parse_lines
-from eventlens.operators.events import event_rows
 from eventlens.operators.quality import bad_log_lines
 from eventlens.operators.retention import period_key
 from eventlens.functions.periods import utc_date
 from eventlens.sources.schemas import EVENT_ATTRIBUTE, EVENT_LOG_SCHEMA, conform_event_table
 from eventlens.sources.tables import path_exists, register_table, table_path
-from eventlens.streaming.sinks import BatchCommits, append_once
 
 EVENTS = tuple(EVENT_ATTRIBUTE)
 DEDUPE_MEMORY = dt.timedelta(days=4)
@@ -62,26 +60,27 @@ def stream_ingest(
 ):
     """Keep ``registered`` and ``app_loaded`` under ``root`` current from a landing stream.
 
-    Each micro-batch parses its lines as the batch ingest does, appends the
-    two tables by date partition and quarantines unusable lines to
-    ``<root>/bad_lines`` (with their first failing reason). Appends are
-    recorded per batch, so a batch Spark runs again after a failure adds
-    nothing twice. With ``database`` the tables are kept registered in the catalog.
+    Each micro-batch parses its lines once as the batch ingest does, stages
+    both tables and the quarantined lines (``<root>/bad_lines``, with their
+    first failing reason) and publishes them together by atomic renames keyed
+    by the batch id (see :mod:`eventlens.sources.commit`), so a batch Spark
+    runs again after a failure adds nothing twice. With ``database`` the
+    tables are kept registered in the catalog.
     """
-    commits = BatchCommits(spark, f"{root.rstrip('/')}/_batch_commits")
+    from eventlens.plans.ingest import parsed_once
+    from eventlens.sources.commit import publish_batch, stage_batch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        done = commits.done(batch_id)
+        key = f"batch-{batch_id:012d}"
         lines = batch.persist()
         try:
-            for event in EVENTS:
-                rows = conform_event_table(event_rows(lines, event), event)
-                path = table_path(root, event)
-                append_once(commits, batch_id, event, lambda: rows.write.mode("append").partitionBy("date").parquet(path), done)
-            bad = bad_log_lines(lines)
-            append_once(commits, batch_id, "bad_lines", lambda: bad.write.mode("append").parquet(f"{root.rstrip('/')}/bad_lines"), done)
+            with parsed_once(lines) as tables:
+                frames = {event: conform_event_table(rows, event) for event, rows in tables.items()}
+                frames["bad_lines"] = bad_log_lines(lines)
+                stage_batch(spark, root, key, frames, [])
         finally:
             lines.unpersist()
+        publish_batch(spark, root, key)
         if database:
             for event in EVENTS:
                 name = f"{database}.{event}"
@@ -172,29 +171,24 @@ def stream_watermarked_loads(
     Files count in order of (arrived_at, source_file). Before each file the
     watermark is the largest load time of all earlier files minus ``delay``;
     a load at or before it is late. The result does not depend on how many
-    files a micro-batch takes. Each
-    batch appends its loads once to ``<output>/loads``, partitioned by
-    ``status`` (``kept`` or ``late``, the side output), then records its
-    largest load time in ``<output>/_max_time``. The record marks the batch
-    done: a rerun of a recorded batch writes nothing, and later batches read
-    the watermark from the records, so restarts see the same watermark.
+    files a micro-batch takes. Each batch publishes, together and exactly
+    once, its loads to ``<output>/loads`` with a ``status`` of ``kept`` or
+    ``late`` (the side output) and its running largest load time to
+    ``<output>/max_time``, from which later batches take their watermark, so
+    a restart sees the same watermarks.
     """
+    from eventlens.sources.commit import publish_batch, stage_batch
+
     base = output.rstrip("/")
-    max_path = f"{base}/_max_time"
+    max_path = f"{base}/max_time"
     record_schema = "batch_id bigint, max_time timestamp"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        key = f"batch-{batch_id:012d}"
+        high = None
         if path_exists(spark, max_path):
             records = spark.read.schema(record_schema).parquet(max_path)
-            seen = records.agg(
-                F.max(F.when(F.col("batch_id") < batch_id, F.col("max_time"))).alias("high"),
-                F.count_if(F.col("batch_id") == batch_id).alias("done"),
-            ).first()
-            if seen["done"]:
-                return
-            high = seen["high"]
-        else:
-            high = None
+            high = records.where(F.col("batch_id") < batch_id).agg(F.max("max_time")).first()[0]
         parsed = parse_lines(batch, keep=["line_id", "source_file", "arrived_at"])
         loads = parsed.where(
             F.col("is_object") & (F.col("event") == "app_loaded") & F.col("initiator_id").isNotNull() & F.col("time").isNotNull()
@@ -210,19 +204,14 @@ def stream_watermarked_loads(
             if f.file_max is not None:
                 high = f.file_max if high is None else max(high, f.file_max)
         wm = spark.createDataFrame(marks, "source_file string, watermark timestamp")
-        loads = loads.join(F.broadcast(wm), "source_file", "left")
         late = F.coalesce(F.col("time") <= F.col("watermark"), F.lit(False))
-        rows = loads.select(
-            "line_id", "source_file", "arrived_at", "initiator_id", "time", "date",
-            F.when(late, "late").otherwise("kept").alias("status"),
-        ).persist()
-        try:
-            rows.write.mode("append").partitionBy("status").parquet(f"{base}/loads")
-            batch_max = high
-        finally:
-            rows.unpersist()
-        record = spark.createDataFrame([(batch_id, batch_max)], record_schema)
-        record.coalesce(1).write.mode("append").parquet(max_path)
+        rows = loads.join(F.broadcast(wm), "source_file", "left").select(
+            "line_id", "source_file", "arrived_at", "initiator_id", "time",
+            F.when(late, "late").otherwise("kept").alias("status"), "date",
+        )
+        record = spark.createDataFrame([(batch_id, high)], record_schema)
+        stage_batch(spark, base, key, {"loads": rows, "max_time": record}, [])
+        publish_batch(spark, base, key)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, timeout_s)
@@ -255,7 +244,7 @@ def stream_retention_state(
 
     For each (user, week key) the stream keeps whether a registration points
     at that week and whether a load falls in it, in Spark's state store; each
-    batch appends the keys that changed to ``output``. A user is retained once
+    batch appends the keys that changed to ``<output>/keys`` exactly once. A user is retained once
     some key has both flags, whichever side arrived first. Nothing is dropped
     for lateness, so state is not expired.
     """
@@ -265,15 +254,12 @@ def stream_retention_state(
     key = F.when(F.col("time").isNotNull(), F.when(is_reg, period_key("week", d, True)).otherwise(period_key("week", d, False)))
     keyed = parsed.select("initiator_id", key.alias("key"), is_reg.alias("is_reg"))
     state = keyed.groupBy("initiator_id", "key").agg(F.bool_or("is_reg").alias("r"), F.bool_or(~F.col("is_reg")).alias("l"))
-    commits = BatchCommits(spark, f"{output.rstrip('/')}/_batch_commits")
+    from eventlens.sources.commit import publish_batch, stage_batch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_once(
-            commits,
-            batch_id,
-            "keys",
-            lambda: batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{output.rstrip('/')}/keys"),
-        )
+        key = f"batch-{batch_id:012d}"
+        stage_batch(spark, output, key, {"keys": batch.withColumn("batch_id", F.lit(batch_id))}, [])
+        publish_batch(spark, output, key)
 
     writer = state.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, timeout_s)
