@@ -211,8 +211,8 @@ def merge_event_tables(
     Stored and new rows are unioned and de-duplicated on all five columns
     (nulls equal); the result is first written, unpartitioned, to a staging
     folder under the shared checkpoint folder, then replaces the table by
-    date partition, so the table is never read and overwritten by the same job. Running it again with the same new
-    rows leaves the tables unchanged.
+    date partition, so the table is never read and overwritten by the same
+    job. Running it again with the same new rows leaves the tables unchanged.
     """
     for event, new_rows in new_tables.items():
         name = f"{database}.{event}"
