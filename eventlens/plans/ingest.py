@@ -310,9 +310,9 @@ def ingest_incremental_files(
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    from eventlens.sources.tables import read_event_log
+    from eventlens.plans.reports import event_log
 
-    return read_event_log(spark, f"{folder.rstrip('/')}/event_log.parquet")
+    return event_log(spark, folder)
 
 
 def ingest_event_log_job(spark: SparkSession, folder: str) -> DataFrame:

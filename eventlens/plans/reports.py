@@ -17,7 +17,7 @@ from eventlens.functions.parsing import parse_event_log as _parse_event_log
 from eventlens.functions.parsing import parse_lines
 from eventlens.operators import activity, approx, cohorts, quality, retention
 from eventlens.operators.events import stored_event_candidates
-from eventlens.sources.tables import read_event_log, read_event_table
+from eventlens.sources.tables import read_event_log, read_event_table, spread_small_input
 
 
 def registered(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,8 @@ def app_loaded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_event_log(spark, f"{folder.rstrip('/')}/event_log.parquet")
+    """The raw log, spread over all cores when it is small (see ``spread_small_input``)."""
+    return spread_small_input(read_event_log(spark, f"{folder.rstrip('/')}/event_log.parquet"))
 
 
 def _both(spark: SparkSession, folder: str):

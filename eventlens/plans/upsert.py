@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.activity import SUMMARY_COLUMNS
 from eventlens.session import fresh_dir
-from eventlens.sources.tables import path_exists, read_event_log
+from eventlens.sources.tables import path_exists
 
 SUMMARY_SCHEMA = (
     "initiator_id bigint, registrations bigint, first_registration timestamp, loads bigint, "
@@ -114,11 +114,11 @@ def upsert_user_summary(spark: SparkSession, root: str, registered: DataFrame, a
 def upsert_user_summary_job(spark: SparkSession, folder: str, files_per_batch: int = 40) -> DataFrame:
     """Build the summary from the stored tables, then upsert the raw log's rows file batch by file batch."""
     from eventlens.plans.ingest import parsed_once
-    from eventlens.plans.reports import app_loaded, registered
+    from eventlens.plans.reports import app_loaded, event_log, registered
 
     root = fresh_dir(spark, "summary")
     upsert_user_summary(spark, root, registered(spark, folder), app_loaded(spark, folder))
-    log = read_event_log(spark, f"{folder.rstrip('/')}/event_log.parquet")
+    log = event_log(spark, folder)
     # The file list is metadata (one row per landing file).
     files = [r.source_file for r in log.groupBy("source_file").agg(F.max("arrived_at").alias("a")).orderBy("a", "source_file").collect()]
     for start in range(0, len(files), files_per_batch):
