@@ -37,11 +37,26 @@ def read_landing_stream(spark: SparkSession, landing: str, files_per_trigger: in
     )
 
 
-def _run(writer, available_now: bool, timeout_s: float | None):
-    """Start a query; with ``available_now`` process what has landed and stop."""
+def _run(writer, available_now: bool, timeout_s: float | None, state_partitions: int | None = None):
+    """Start a query; with ``available_now`` process what has landed and stop.
+
+    ``state_partitions`` fixes the number of state-store partitions of a new
+    stateful query (Spark keeps the number in the checkpoint for restarts);
+    by default the session's shuffle partition count is used.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    if state_partitions is None:
+        query = writer.start()
+    else:
+        spark = SparkSession.getActiveSession()
+        key = "spark.sql.shuffle.partitions"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(key, previous)
     if available_now:
         query.awaitTermination(timeout_s)
         if query.exception() is not None:
@@ -102,6 +117,7 @@ def stream_dedupe(
     available_now: bool = True,
     timeout_s: float | None = None,
     lateness: str = "1 hour",
+    state_partitions: int | None = None,
 ):
     """Drop re-delivered lines, remembering each line text for four days of arrival time.
 
@@ -151,7 +167,7 @@ def stream_dedupe(
         )
     )
     writer = kept.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(writer, available_now, timeout_s)
+    return _run(writer, available_now, timeout_s, state_partitions)
 
 
 LOADS_SCHEMA = "line_id bigint, source_file string, arrived_at timestamp, initiator_id bigint, time timestamp, date date, status string"
@@ -239,6 +255,7 @@ def stream_retention_state(
     checkpoint: str,
     available_now: bool = True,
     timeout_s: float | None = None,
+    state_partitions: int | None = None,
 ):
     """Carry per-user weekly matching state across micro-batches.
 
@@ -262,7 +279,7 @@ def stream_retention_state(
         publish_batch(spark, output, key)
 
     writer = state.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now, timeout_s)
+    return _run(writer, available_now, timeout_s, state_partitions)
 
 
 def retention_from_state(spark: SparkSession, output: str) -> DataFrame:
