@@ -118,12 +118,16 @@ def stream_dedupe(
     timeout_s: float | None = None,
     lateness: str = "1 hour",
     state_partitions: int | None = None,
+    hash_keys: bool = True,
 ):
     """Drop re-delivered lines, remembering each line text for four days of arrival time.
 
     State is one timestamp per distinct line text (when it was last kept),
     expired by an arrival-time timeout four days later, so it stays bounded
-    by four days of distinct lines. Kept rows are appended to ``output``
+    by four days of distinct lines. With ``hash_keys`` the state is keyed by
+    the SHA-256 of the text (32 bytes instead of the whole line; two
+    different lines sharing a digest is not a practical concern); set it
+    to False to key by the text itself. Kept rows are appended to ``output``
     (Parquet) exactly once via the checkpointed file sink.
     """
     memory = DEDUPE_MEMORY
@@ -153,11 +157,13 @@ def stream_dedupe(
         state.update((kept_at.to_pydatetime(),))
         expires = (kept_at + memory).tz_localize(zone, ambiguous=True, nonexistent="shift_forward")
         state.setTimeoutTimestamp(int(expires.timestamp() * 1000) + 1)
-        yield batch if len(keep) == len(batch) else batch.iloc[keep]
+        columns = ["line_id", "source_file", "line_no", "arrived_at", "line"]
+        yield batch[columns] if len(keep) == len(batch) else batch.iloc[keep][columns]
 
+    keyed = stream.withColumn("line_key", F.unhex(F.sha2("line", 256))) if hash_keys else stream
     kept = (
-        stream.withWatermark("arrived_at", lateness)
-        .groupBy("line")
+        keyed.withWatermark("arrived_at", lateness)
+        .groupBy("line_key" if hash_keys else "line")
         .applyInPandasWithState(
             keep_first_deliveries,
             outputStructType=EVENT_LOG_SCHEMA,

@@ -55,9 +55,10 @@ def test_dedupe_forgets_after_four_days(spark, tmp_root):
         ("e", BASE + 9 * day + day / 2, ["x"]),
     ]
     land(tmp_root + "/landing", files)
-    for per_trigger in (1, 3):
+    for per_trigger, hashed in ((1, True), (3, False)):
         out = f"{tmp_root}/out{per_trigger}"
-        jobs.stream_dedupe(spark, jobs.read_landing_stream(spark, tmp_root + "/landing", per_trigger), out + "/kept", out + "/ck")
+        stream = jobs.read_landing_stream(spark, tmp_root + "/landing", per_trigger)
+        jobs.stream_dedupe(spark, stream, out + "/kept", out + "/ck", hash_keys=hashed)
         kept = sorted((r.source_file, r.line) for r in spark.read.schema(EVENT_LOG_SCHEMA).parquet(out + "/kept").collect())
         assert kept == [("a", "x"), ("a", "y"), ("c", ""), ("c", "x"), ("e", "x")]
 
