@@ -13,6 +13,9 @@ own expressions:
   read tables from a folder and return a DataFrame.
 * ``eventlens.streaming`` - Structured Streaming versions of the ingest,
   de-duplication, watermarked counts and retention.
+
+``python -m eventlens ingest|retention`` runs the two batch jobs from the
+command line.
 """
 
 __version__ = "0.1.0"
