@@ -120,7 +120,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                     rows.append((keys, own.window_keys(check=True)[mask], np.full(len(keys), place)))
             yield _batch(["key", "check", "place"], rows)
 
-    single = texts.join(open_, "place", "left").select("place", "body", "open").mapInArrow(windows, "key long, check long, place long")
+    single = texts.join(open_, "place", "left").select("place", "doc_id", "body", "open").mapInArrow(windows, "key long, check long, place long")
     repeated = (
         single.groupBy("key", "check")
         .agg(F.count("*").alias("copies"), F.collect_set("place").alias("places"))

@@ -81,7 +81,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     by_passage = Window.partitionBy("passage", "check")
     repeated = (
         texts.join(shared, "place", "left")
-        .select("place", "body", "found")
+        .select("place", "doc_id", "body", "found")  # the same columns as below, so that texts are shuffled once
         .mapInArrow(passages, "passage long, check long, place long")
         .withColumn("first", F.min("place").over(by_passage))
         .where("first < place")
@@ -119,10 +119,13 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
 
 
 def _cover_runs(hashes: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the runs at cover positions, in documents that can hold a passage."""
+    """Places and hashes of the runs at cover positions, in documents that can hold a passage.
+
+    The hashes have 48 bits: the few different runs that share one only cost a further look.
+    """
     if len(hashes) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    runs = _signed(run_hashes(hashes, length))
+    runs = _signed(run_hashes(hashes, length) >> np.uint64(16))
     places = np.arange(len(runs))
     places = places[np.isin(places % PERIOD, COVER)]
     return places, runs[places]
