@@ -24,7 +24,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     equal passages always have such a run at the same place in both, so the
     documents whose runs are unique need no further look; the others are
     extended to full passages around their shared runs and compared exactly
-    (96-bit hashes).
+    (88-bit hashes).
 
     Returns ``doc_id, text, n_words, n_removed``: the kept words joined by one
     space. A null text is empty. A null ``doc_id`` counts as the last one. Rows
@@ -74,7 +74,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
                 starts = before[PERIOD : PERIOD + n] > before[:n] if n else np.zeros(0, bool)
                 key, first = np.unique(_signed(run_hashes(hashes, window)[starts]), return_index=True)
                 keys.append(key)
-                checks.append((run_hashes(hashes, window, second=True)[starts][first] >> np.uint64(32)).astype(np.int64))
+                checks.append((run_hashes(hashes, window, second=True)[starts][first] >> np.uint64(40)).astype(np.int64))
                 places.append(np.full(len(key), place))
             yield _rows(passage=keys, check=checks, place=places)
 
