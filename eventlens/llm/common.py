@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import shared_dir
+from eventlens.session import fresh_dir, shared_dir
 
 #: Stands for a missing document id where ids are compared: later than any other.
 NO_ID = 2**63 - 1
@@ -38,6 +38,18 @@ def settled(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written as a table to the shared folder and read again.
+
+    Takes a third of a checkpoint's disk for many rows of numbers, and lets
+    Spark choose later joins by the table's size. The folder may be emptied once
+    the results that depend on it are written.
+    """
+    path = fresh_dir(frame.sparkSession, "stored")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def order_key(doc_id: str = "doc_id") -> Column:
     """The document id, or a value after all others where it is null."""
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))

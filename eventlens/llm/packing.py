@@ -19,31 +19,32 @@ from eventlens.llm.common import settled
 #: Pieces of one length are numbered in this many groups, so that a length shared by many documents isn't one task.
 GROUPS = 256
 #: A worker forgets its words' token ids when it knows this many.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of whole texts, for tokenizers that never join words.
 
     The tokenizer's own model splits each different word once; a text is the
-    sequence of its words' ids.
+    sequence of its words' ids. As a dictionary, it maps the words seen to ids.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self._whole = Tokenizer.from_file(path)
         self._special = tuple(token.content.encode() for token in self._whole.get_added_tokens_decoder().values())
-        self._known: dict[bytes, bytes] = {}
 
     def ids(self, body: bytes) -> bytes:
         """The ids of a UTF-8 text, each as 4 little-endian bytes."""
         if any(token in body for token in self._special):
             return self._encoded(body.decode())
-        words, known = body.lower().split(), self._known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._word(word.decode())
-        return b"".join(map(known.__getitem__, words))
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, body.lower().split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = self._word(word.decode())
+        return ids
 
     def _word(self, word: str) -> bytes:
         if word[-1] in ".,;:" and word[:-1].isascii() and word[:-1].isalpha():

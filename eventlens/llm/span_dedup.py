@@ -7,10 +7,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import covered, mixed, order_key
+from eventlens.llm.common import covered, mixed, order_key, stored
 
 
 class _Stretches:
@@ -66,7 +66,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     Windows are grouped by the least hash inside them, which equal windows
     share, so only about one row per hundred bytes is compared across documents.
     Stretches of windows that recur whole are settled by that; only where
-    stretches with one anchor differ are single windows compared (by 128-bit
+    stretches with one anchor differ are single windows compared (by 88-bit
     hashes), once for each different stretch.
 
     Returns ``doc_id, kept (binary), n_bytes, n_removed, n_spans``. A null text
@@ -84,7 +84,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                 rows.append((own.anchors, own.contents, own.folded, np.full(len(own.anchors), place)))
             yield _batch(["anchor", "content", "folded", "place"], rows)
 
-    found = texts.select("place", "body").mapInArrow(stretches, "anchor long, content long, folded long, place long")
+    found = stored(texts.select("place", "body").mapInArrow(stretches, "anchor long, content long, folded long, place long"))
     contents = found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min("place").alias("first"), F.max("folded").alias("folded")
     )
@@ -95,11 +95,11 @@ def remove_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         .where("stretches > 1 or any_folded = 1")
         .select("anchor", "variants", "any_folded")
     )
-    shared = contents.join(anchors, "anchor")
+    shared = stored(contents.join(anchors, "anchor"))
     whole = (
         found.join(shared.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
         .groupBy("place")
-        .agg(F.collect_set("content").alias("whole"))
+        .agg(F.collect_list("content").alias("whole"))
     )
     open_ = (
         shared.where("variants > 1 or any_folded = 1")
@@ -117,17 +117,15 @@ def remove_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                 mask = _windows_of(own, contents_.values.to_numpy())
                 if mask.any():
                     keys = own.window_keys()[mask]
-                    rows.append((keys, own.window_keys(check=True)[mask], np.full(len(keys), place)))
+                    rows.append((keys, own.window_keys(check=True)[mask] & 0xFFFFFF, np.full(len(keys), place)))
             yield _batch(["key", "check", "place"], rows)
 
     single = texts.join(open_, "place", "left").select("place", "doc_id", "body", "open").mapInArrow(windows, "key long, check long, place long")
     repeated = (
-        single.groupBy("key", "check")
-        .agg(F.count("*").alias("copies"), F.collect_set("place").alias("places"))
+        single.withColumn("copies", F.count("*").over(Window.partitionBy("key", "check")))
         .where("copies > 1")
-        .select("key", F.explode("places").alias("place"))
         .groupBy("place")
-        .agg(F.collect_set("key").alias("keys"))
+        .agg(F.collect_list("key").alias("keys"))
     )
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
