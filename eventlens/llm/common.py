@@ -50,6 +50,17 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def boxed(documents: DataFrame) -> DataFrame:
+    """``text``, and all other columns in one struct ``box``, so that no name clashes with a helper column."""
+    others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
+    return documents.select("text", F.struct(*others).alias("box"))
+
+
+def unboxed(names: list[str]) -> list[Column]:
+    """The columns ``names`` out of :func:`boxed` documents."""
+    return [F.col("text") if name == "text" else F.col("box").getField(name).alias(name) for name in names]
+
+
 def order_key(doc_id: str = "doc_id") -> Column:
     """The document id, or a value after all others where it is null."""
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))

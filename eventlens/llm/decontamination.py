@@ -39,7 +39,7 @@ class ItemMatcher:
     def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         """``(item, end, distance)``: the best place of each item found in a normalised text."""
         best: dict[int, tuple[int, int]] = {}
-        tried: dict[int, int] = {}
+        tried: dict[int, range] = {}
         for last, (size, places) in self.finder.iter(text) if self.items else ():
             for item, start in places:
                 whole, budget, masks = self.items[item]
@@ -49,10 +49,10 @@ class ItemMatcher:
                 if text.startswith(whole, max(begin, 0)) and begin >= 0:
                     best[item] = (0, begin + len(whole))
                     continue
-                # overlapping windows of one item are verified once
-                if tried.get(item, -1) >= begin:
+                # the window below also holds the places that start a few characters later
+                if begin in tried.get(item, ()):
                     continue
-                tried[item] = begin + budget
+                tried[item] = range(begin, begin + budget + 1)
                 low, high = max(0, begin - budget), begin + len(whole) + 3 * budget
                 distance, end = closest_end(masks, len(whole), text[low:high])
                 if distance <= budget and (distance, low + end) < best.get(item, (budget + 1, 0)):

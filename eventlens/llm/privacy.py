@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import settled
+from eventlens.llm.common import boxed, settled, unboxed
 
 KINDS = ("email", "ip", "card", "phone")
 #: The kind of spans that hold a term which gives personal data away.
@@ -143,10 +143,9 @@ def sanitise(documents: DataFrame, disclosures: DataFrame) -> DataFrame:
     def replaced(texts, spans_):
         return type(texts)([_replaced(text, found) for text, found in zip(texts, spans_)], dtype=object)
 
-    names = [F.col(f"`{name}`") for name in documents.columns]
-    marked = documents.withColumn("_hash", text_hash(F.coalesce("text", F.lit("")))).join(spans, "_hash", "left")
+    marked = boxed(documents).withColumn("_hash", text_hash(F.coalesce("text", F.lit("")))).join(spans, "_hash", "left")
     clean = F.when(F.size("_spans") > 0, replaced("text", "_spans")).otherwise(F.col("text"))
-    return marked.withColumn("text", clean).select(*names)
+    return marked.withColumn("text", clean).select(*unboxed(documents.columns))
 
 
 def _replaced(text: str | None, spans) -> str | None:

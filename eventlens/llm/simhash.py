@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import order_key, settled
+from eventlens.llm.common import boxed, order_key, settled, unboxed
 from eventlens.llm.graph import components
 
 SEED = 42
@@ -115,6 +115,6 @@ def keep_first_of_group(documents: DataFrame, shingle: int = 3, max_distance: in
     """
     groups = near_duplicates(documents, shingle, max_distance)
     chosen = groups.groupBy("component").agg(F.min(F.struct(order_key().alias("_place"), F.col("text_hash").alias("_text"))).alias("_kept")).select("_kept.*")
-    keyed = documents.withColumns({"_place": order_key(), "_text": F.xxhash64("text")}).join(chosen, ["_place", "_text"], "left_semi")
+    keyed = boxed(documents).withColumns({"_place": order_key("box.doc_id"), "_text": F.xxhash64("text")}).join(chosen, ["_place", "_text"], "left_semi")
     turn = F.row_number().over(Window.partitionBy("_place", "_text").orderBy("_place"))
-    return keyed.withColumn("_turn", turn).where("_turn = 1").select(*(F.col(f"`{name}`") for name in documents.columns))
+    return keyed.withColumn("_turn", turn).where("_turn = 1").select(*unboxed(documents.columns))
