@@ -1,6 +1,7 @@
 """Parsing raw JSON-lines event text into typed columns.
 
-A raw line is usable when it is exactly one JSON object. Fields follow the
+A raw line is usable when it is exactly one JSON object, with nothing but white
+space around it; where it repeats a field name, the last one counts. Fields follow the
 raw schema (seven text fields). The rules, applied per line:
 
 * ``event``, ``timestamp``, ``device_type``, ``browser_version``, ``channel``
@@ -27,7 +28,6 @@ from eventlens.functions.periods import utc_date
 from eventlens.sources.schemas import RAW_FIELDS
 
 # The one timestamp text form the log is meant to carry.
-TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 TIMESTAMP_TEXT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
 INTEGER_TEXT_RE = r"^\s*([+-]?[0-9]+)\s*$"
 OBJECT_START_RE = r"^\s*\{"
@@ -46,12 +46,18 @@ def string_field(name: str) -> Column:
 
 
 def integer_id(name: str = "initiator_id") -> Column:
-    """BIGINT from a JSON integer or integer text; null for anything else."""
-    text = F.try_variant_get(_field(name), "$", "string")
+    """BIGINT from a JSON integer or integer text; null for anything else, 5.0 included."""
+    value = _field(name)
+    text = F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), F.try_variant_get(value, "$", "string"))
     digits = F.regexp_extract(text, INTEGER_TEXT_RE, 1)
     return F.when(text.rlike(INTEGER_TEXT_RE), digits.try_cast("bigint"))
 
 
+def as_text(name: str) -> Column:
+    """A top-level field's value as text, whatever its JSON type; null if absent or null."""
+    return F.try_variant_get(_field(name), "$", "string")
+
+
 def event_time(ts) -> Column:
     """UTC TIMESTAMP from exact ``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'`` text, else null.
 
@@ -62,24 +68,31 @@ def event_time(ts) -> Column:
     return F.when(ts.rlike(TIMESTAMP_TEXT_RE), F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")))
 
 
-def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None = None, typed_id: bool = True) -> DataFrame:
     """Parse a column of raw JSON lines.
 
     Returns ``keep`` columns (default: all input columns) followed by
     ``is_object`` (the line is one JSON object), ``event_is_string``, the seven
     raw fields with ``initiator_id`` typed BIGINT, ``time`` and ``date``.
-    Fields are null on lines that are not one JSON object.
+    Fields are null on lines that are not one JSON object. Without ``typed_id``
+    the id stays text as received, so that ids which are no integers can be seen.
+
+    Sets ``spark.sql.variant.allowDuplicateKeys`` in the session, without which
+    Spark takes an object that repeats a field name for invalid.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = list(df.columns) if keep is None else keep
     line = F.col(line_col)
-    parsed = F.try_parse_json(line)
-    staged = df.select(
-        *keep,
-        F.when(line.rlike(OBJECT_START_RE), parsed).alias(_VARIANT),
-    )
+    # The parser stops at the end of the first value. With the line inside a list, anything
+    # after the object ends the list early or takes the place of the line's hash, which must follow.
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]")))
+    staged = df.select(*keep, F.when(line.rlike(OBJECT_START_RE), listed).alias("_listed"), F.xxhash64(line).alias("_hash"))
+    whole = F.try_variant_get("_listed", "$[1]", "long") == F.col("_hash")
+    staged = staged.select(*keep, F.when(whole, F.try_variant_get("_listed", "$[0]", "variant")).alias(_VARIANT))
     fields = {}
-    for name in RAW_FIELDS:
-        fields[name] = integer_id(name) if name == "initiator_id" else string_field(name)
+    for name in RAW_FIELDS[1:]:
+        fields[name] = string_field(name)
+    fields["initiator_id"] = integer_id() if typed_id else as_text("initiator_id")
     out = staged.select(
         *keep,
         F.col(_VARIANT).isNotNull().alias("is_object"),

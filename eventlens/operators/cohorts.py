@@ -162,7 +162,7 @@ def registrations_funnel_daily(registered: DataFrame, app_loaded: DataFrame, day
     first = first_registration_times(registered)
     loads = _timed(app_loaded).select("initiator_id", F.col("time").alias("t"))
     after = loads.join(first, "initiator_id").where(
-        (F.col("t") > F.col("first")) & (F.col("t") <= F.col("first") + F.expr(f"INTERVAL {int(days)} DAYS"))
+        (F.col("t") > F.col("first")) & (F.unix_micros("t") - F.unix_micros("first") <= int(days) * 86_400_000_000)
     )
     per_user = after.groupBy("initiator_id").agg(
         F.bool_or(utc_date("t") == utc_date("first")).alias("same_day"),

@@ -18,8 +18,8 @@ from eventlens.sources import schemas, tables
 
 
 def read_raw_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The seven raw fields of every log line that is one JSON object (absent fields null)."""
-    parsed = parse_lines(event_log(spark, folder), keep=["line_id"])
+    """The seven raw fields of every log line that is one JSON object, as text (absent fields null)."""
+    parsed = parse_lines(event_log(spark, folder), keep=["line_id"], typed_id=False)
     return parsed.where("is_object").select("line_id", *schemas.RAW_FIELDS)
 
 

@@ -10,13 +10,7 @@ f AS (
     CASE WHEN is_object AND json_type(line, '$.browser_version') = 'VARCHAR' THEN json_extract_string(line, '$.browser_version') END AS browser_version,
     CASE WHEN is_object AND json_type(line, '$.channel') = 'VARCHAR' THEN json_extract_string(line, '$.channel') END AS channel,
     CASE WHEN is_object AND json_type(line, '$.campaign') = 'VARCHAR' THEN json_extract_string(line, '$.campaign') END AS campaign,
-    CASE WHEN NOT is_object THEN NULL
-         WHEN json_type(line, '$.initiator_id') IN ('BIGINT', 'UBIGINT')
-           THEN TRY_CAST(json_extract_string(line, '$.initiator_id') AS BIGINT)
-         WHEN json_type(line, '$.initiator_id') = 'VARCHAR'
-              AND regexp_full_match(json_extract_string(line, '$.initiator_id'), '\s*[+-]?[0-9]+\s*')
-           THEN TRY_CAST(regexp_extract(json_extract_string(line, '$.initiator_id'), '[+-]?[0-9]+') AS BIGINT)
-    END AS initiator_id
+    CASE WHEN is_object AND json_type(line, '$.initiator_id') <> 'NULL' THEN json_extract_string(line, '$.initiator_id') END AS initiator_id
   FROM j),
 p AS (
   SELECT *,
@@ -25,5 +19,5 @@ p AS (
   FROM f),
 q AS (
   SELECT *, utc_time AT TIME ZONE 'UTC' AS time, CAST(utc_time AS DATE) AS date FROM p)
-SELECT CAST(initiator_id AS VARCHAR) AS initiator_id, "timestamp", event, device_type, browser_version, channel, campaign
+SELECT initiator_id, "timestamp", event, device_type, browser_version, channel, campaign
 FROM q WHERE is_object

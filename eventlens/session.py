@@ -9,16 +9,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "eventlens") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "eventlens") -> SparkSession:
     """Create (or get) a session configured the way the jobs expect.
 
     Times are UTC, AQE is on so shuffles are coalesced and skewed joins split
-    at run time, and the web UI stays off.
+    at run time, and the web UI stays off. The master and the number of shuffle
+    partitions are the submitter's unless given here.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -18,8 +18,10 @@ ever read as table data.
 
 from __future__ import annotations
 
+import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.sources.tables import cluster_by_date, spread_small_writes
@@ -46,8 +48,10 @@ class _Fs:
         """Create ``p`` holding ``text`` unless it exists; True when this call created it."""
         try:
             out = self.fs.create(self.path(p), False)
-        except Exception:
-            return False
+        except Py4JJavaError:
+            if self.exists(p):
+                return False
+            raise
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
@@ -97,6 +101,16 @@ class _Fs:
             raise OSError(f"could not move {src} to {dest}")
 
 
+def stream_batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A key for a micro-batch that no other stream into the same tables shares.
+
+    Spark gives each new checkpoint an id of its own and keeps it there, so a
+    restart finds its batches again and a second stream never takes them for its own.
+    """
+    stream = json.loads(_Fs(spark, checkpoint).read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
+    return f"{stream}-{batch_id:012d}"
+
+
 def staging_root(root: str) -> str:
     return f"{root.rstrip('/')}/_staging"
 
@@ -124,7 +138,8 @@ def stage_batch(
                     cluster_by_date(rows, num_partitions).write.mode("errorifexists").partitionBy("date").parquet(target)
                 else:
                     rows.write.mode("errorifexists").parquet(target)
-        fs.create_exclusive(f"{base}/{attempt}/{FILES}", "\n".join(files))
+        if not fs.create_exclusive(f"{base}/{attempt}/{FILES}", "\n".join(files)):
+            raise FileExistsError(f"{base}/{attempt}/{FILES}")
         fs.create_exclusive(f"{base}/{CHOSEN}", attempt)
     return fs.read_text(f"{base}/{CHOSEN}").strip()
 

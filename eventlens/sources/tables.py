@@ -66,24 +66,10 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     from eventlens.functions.parsing import parse_lines
     from eventlens.sources.schemas import RAW_FIELDS
 
-    parsed = parse_lines(read_raw_lines(spark, path), keep=[])
+    parsed = parse_lines(read_raw_lines(spark, path), keep=[], typed_id=False)
     return parsed.where("is_object").select(*RAW_FIELDS, "time", "date")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with few splits over the session's cores before costly parsing.
-
-    A large log arrives as many files and splits, and is returned unchanged.
-    Only when the scan has fewer than half as many splits as there are
-    cores (a small input in one file or row group) are its rows dealt
-    round-robin across all cores, so one task does not parse everything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_event_table(spark: SparkSession, path: str, event: str) -> DataFrame:
     """An event table by path, with its fixed schema (no inference pass).
 

@@ -46,19 +46,23 @@ def _run(writer, available_now: bool, timeout_s: float | None, state_partitions:
     """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    if state_partitions is None:
+    # Without this, Spark runs empty batches for ever to look for expired state, and never stops.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    spark = SparkSession.getActiveSession()
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         query = writer.start()
-    else:
-        spark = SparkSession.getActiveSession()
-        key = "spark.sql.shuffle.partitions"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, str(state_partitions))
-        try:
-            query = writer.start()
-        finally:
-            spark.conf.set(key, previous)
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     if available_now:
-        query.awaitTermination(timeout_s)
+        if query.awaitTermination(timeout_s) is False:
+            query.stop()
+            raise TimeoutError(f"the stream had not processed all input after {timeout_s} seconds; a restart goes on from its checkpoint")
         if query.exception() is not None:
             raise query.exception()
     return query
@@ -83,10 +87,10 @@ def stream_ingest(
     tables are kept registered in the catalog.
     """
     from eventlens.plans.ingest import parsed_once
-    from eventlens.sources.commit import publish_batch, stage_batch
+    from eventlens.sources.commit import publish_batch, stage_batch, stream_batch_key
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id:012d}"
+        key = stream_batch_key(spark, checkpoint, batch_id)
         lines = batch.persist()
         try:
             with parsed_once(lines) as tables:
@@ -116,23 +120,21 @@ def stream_dedupe(
     checkpoint: str,
     available_now: bool = True,
     timeout_s: float | None = None,
-    lateness: str = "1 hour",
     state_partitions: int | None = None,
     hash_keys: bool = True,
 ):
     """Drop re-delivered lines, remembering each line text for four days of arrival time.
 
-    State is one timestamp per distinct line text (when it was last kept),
-    expired by an arrival-time timeout four days later, so it stays bounded
-    by four days of distinct lines. With ``hash_keys`` the state is keyed by
+    Files may land in any order: nothing is dropped for being late. State is one
+    timestamp per distinct line text (when it was last kept), forgotten when the
+    text hasn't come for eight days, so a stream that stood still for up to four
+    days still knows all that counts. With ``hash_keys`` the state is keyed by
     the SHA-256 of the text (32 bytes instead of the whole line; two
     different lines sharing a digest is not a practical concern); set it
     to False to key by the text itself. Kept rows are appended to ``output``
     (Parquet) exactly once via the checkpointed file sink.
     """
     memory = DEDUPE_MEMORY
-    # Pandas receives timestamps as wall-clock times of the session zone.
-    zone = spark.conf.get("spark.sql.session.timeZone")
 
     def keep_first_deliveries(key, frames, state):
         # Defined inside the job so it is shipped to Python workers by value.
@@ -152,24 +154,22 @@ def stream_dedupe(
             if kept_at is None or arrived - kept_at > memory:
                 keep.append(i)
                 kept_at = arrived
+        state.update((kept_at.to_pydatetime(),))
+        state.setTimeoutDuration(int(2 * memory.total_seconds() * 1000))
         if not keep:
             return
-        state.update((kept_at.to_pydatetime(),))
-        expires = (kept_at + memory).tz_localize(zone, ambiguous=True, nonexistent="shift_forward")
-        state.setTimeoutTimestamp(int(expires.timestamp() * 1000) + 1)
         columns = ["line_id", "source_file", "line_no", "arrived_at", "line"]
         yield batch[columns] if len(keep) == len(batch) else batch.iloc[keep][columns]
 
     keyed = stream.withColumn("line_key", F.unhex(F.sha2("line", 256))) if hash_keys else stream
     kept = (
-        keyed.withWatermark("arrived_at", lateness)
-        .groupBy("line_key" if hash_keys else "line")
+        keyed.groupBy("line_key" if hash_keys else "line")
         .applyInPandasWithState(
             keep_first_deliveries,
             outputStructType=EVENT_LOG_SCHEMA,
             stateStructType="kept_at timestamp",
             outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
         )
     )
     writer = kept.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
@@ -199,18 +199,18 @@ def stream_watermarked_loads(
     ``<output>/max_time``, from which later batches take their watermark, so
     a restart sees the same watermarks.
     """
-    from eventlens.sources.commit import publish_batch, stage_batch
+    from eventlens.sources.commit import publish_batch, stage_batch, stream_batch_key
 
     base = output.rstrip("/")
     max_path = f"{base}/max_time"
-    record_schema = "batch_id bigint, max_time timestamp"
+    record_schema = "stream string, batch_id bigint, max_time timestamp"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id:012d}"
-        high = None
+        key = stream_batch_key(spark, checkpoint, batch_id)
+        own, high = key.rpartition("-")[0], None
         if path_exists(spark, max_path):
             records = spark.read.schema(record_schema).parquet(max_path)
-            high = records.where(F.col("batch_id") < batch_id).agg(F.max("max_time")).first()[0]
+            high = records.where((F.col("stream") == own) & (F.col("batch_id") < batch_id)).agg(F.max("max_time")).first()[0]
         parsed = parse_lines(batch, keep=["line_id", "source_file", "arrived_at"])
         loads = parsed.where(
             F.col("is_object") & (F.col("event") == "app_loaded") & F.col("initiator_id").isNotNull() & F.col("time").isNotNull()
@@ -231,7 +231,7 @@ def stream_watermarked_loads(
             "line_id", "source_file", "arrived_at", "initiator_id", "time",
             F.when(late, "late").otherwise("kept").alias("status"), "date",
         )
-        record = spark.createDataFrame([(batch_id, high)], record_schema)
+        record = spark.createDataFrame([(own, batch_id, high)], record_schema)
         stage_batch(spark, base, key, {"loads": rows, "max_time": record}, [])
         publish_batch(spark, base, key)
 
@@ -277,10 +277,10 @@ def stream_retention_state(
     key = F.when(F.col("time").isNotNull(), F.when(is_reg, period_key("week", d, True)).otherwise(period_key("week", d, False)))
     keyed = parsed.select("initiator_id", key.alias("key"), is_reg.alias("is_reg"))
     state = keyed.groupBy("initiator_id", "key").agg(F.bool_or("is_reg").alias("r"), F.bool_or(~F.col("is_reg")).alias("l"))
-    from eventlens.sources.commit import publish_batch, stage_batch
+    from eventlens.sources.commit import publish_batch, stage_batch, stream_batch_key
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id:012d}"
+        key = stream_batch_key(spark, checkpoint, batch_id)
         stage_batch(spark, output, key, {"keys": batch.withColumn("batch_id", F.lit(batch_id))}, [])
         publish_batch(spark, output, key)
 

@@ -136,3 +136,24 @@ def test_percentage_rounds_half_up_in_decimal(spark, target, total, pct, text):
 
 def test_round_half_up(spark):
     assert spark.range(1).select(round_half_up(F.lit(3.141592), 2)).first()[0] == 3.14
+
+
+def test_only_a_whole_single_object_counts(spark):
+    # made-up lines, most of them damaged on purpose
+    lines = {
+        '{"event":"registered","initiator_id":5} trailing': None,
+        '{"event":"registered"}{"event":"registered"}': None,
+        '{"event":"registered"},{"event":"registered"}': None,
+        '{"event":"registered"}]': None,
+        '{"event":"registered"},"end"]': None,
+        ' {"event":"registered","initiator_id":5} ': ("registered", 5, "5"),
+        '{"event":"app_loaded","event":"registered","initiator_id":" 7 "}': ("registered", 7, " 7 "),
+        '{"event":"registered","initiator_id":5.0}': ("registered", None, None),
+        '{"event":"registered","initiator_id":505.5}': ("registered", None, "505.5"),
+        '{"event":"registered","initiator_id":true}': ("registered", None, "true"),
+    }
+    given = spark.createDataFrame([(line,) for line in lines], "line string")
+    typed = {r.line: (r.event, r.initiator_id) if r.is_object else None for r in parse_lines(given).collect()}
+    raw = {r.line: r.initiator_id for r in parse_lines(given, typed_id=False).collect()}
+    assert typed == {line: wanted and wanted[:2] for line, wanted in lines.items()}
+    assert all(raw[line] == wanted[2] for line, wanted in lines.items() if wanted and wanted[2])

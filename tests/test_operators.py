@@ -107,17 +107,6 @@ def test_register_existing_files_lists_partitions(spark, tmp_root):
         write_event_table(df, tmp_root, "registered")
 
 
-def test_spread_small_input_only_touches_inputs_with_few_splits(spark):
-    from eventlens.sources.tables import spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_small_input(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores)
-    assert spread_small_input(many) is many
-    assert sorted(r.id for r in spread_small_input(one).collect()) == list(range(100))
-
-
 def test_spread_small_writes_restores_the_setting(spark):
     from eventlens.sources.tables import spread_small_writes
 

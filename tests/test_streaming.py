@@ -102,3 +102,31 @@ def test_stream_retention_equals_batch_whichever_side_arrives_first(spark, tmp_r
     )
     batch = retention(regs, loads, "week").first()
     assert (batch.target, batch.total) == (row.target, row.total)
+
+
+def test_dedupe_keeps_lines_of_files_that_land_late(spark, tmp_root):
+    day = dt.timedelta(days=1)
+    # Made-up landing files: the second one arrived a day before the first.
+    land(tmp_root + "/landing", [("a", BASE + day, ["x"]), ("b", BASE, ["only here", "x"]), ("c", BASE + day, ["z"])])
+    out = tmp_root + "/out"
+    jobs.stream_dedupe(spark, jobs.read_landing_stream(spark, tmp_root + "/landing", 1), out + "/kept", out + "/ck")
+    kept = {r.line for r in spark.read.schema(EVENT_LOG_SCHEMA).parquet(out + "/kept").collect()}
+    assert kept == {"x", "only here", "z"}
+
+
+def test_dedupe_remembers_lines_over_a_restart(spark, tmp_root):
+    out = tmp_root + "/out"
+    for rank, lines in enumerate((["x"], ["x", "y"])):
+        land(f"{tmp_root}/part{rank}", [(str(rank), BASE, lines)])
+        os.makedirs(tmp_root + "/landing", exist_ok=True)
+        os.rename(f"{tmp_root}/part{rank}/0000.parquet", f"{tmp_root}/landing/{rank}.parquet")
+        jobs.stream_dedupe(spark, jobs.read_landing_stream(spark, tmp_root + "/landing"), out + "/kept", out + "/ck")
+    assert sorted(r.line for r in spark.read.schema(EVENT_LOG_SCHEMA).parquet(out + "/kept").collect()) == ["x", "y"]
+
+
+def test_a_second_stream_into_the_same_tables_adds_its_rows(spark, tmp_root):
+    for rank in (1, 2):
+        land(f"{tmp_root}/landing{rank}", [("a", BASE, [reg(BASE, rank)])])
+        jobs.stream_ingest(spark, jobs.read_landing_stream(spark, f"{tmp_root}/landing{rank}"), tmp_root + "/root", f"{tmp_root}/ck{rank}")
+    found = spark.read.parquet(tmp_root + "/root/registered").collect()
+    assert sorted(r.initiator_id for r in found) == [1, 2]
