@@ -94,7 +94,9 @@ def find_disclosures(
         .agg(F.max("together").alias("together"))
     )
     candidates = settled(near)
-    uses = _occurrences(texts, candidates, counted=True).groupBy("term").agg(F.sum("start").alias("uses"))
+    # rows of the same text count once; texts that occur once have the hash 0 and come counted
+    counted = _occurrences(texts, candidates, counted=True).groupBy("text_hash", "term").agg(F.sum("start").alias("rows"))
+    uses = counted.groupBy("term").agg(F.sum(F.when(F.col("text_hash") == 0, F.col("rows")).otherwise(1)).alias("uses"))
     bits = F.log2(F.greatest(F.col("uses") / F.col("together"), F.lit(1.0)))
     telling = settled(
         candidates.join(uses, "term")
@@ -186,27 +188,38 @@ def _mentions(batch: pa.RecordBatch, reach: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], ["entity", "term", "context", "document"])
 
 
-def _occurrences(texts: DataFrame, terms: DataFrame, counted: bool) -> DataFrame:
-    """Where ``terms`` occur: each place, or with ``counted`` the number of texts (as ``start``) by batch.
-
-    Tasks get a filter of :data:`FILTER_BITS` bits; the few other words that
-    pass it find no partner in a later join with the terms.
-    """
-    bit = F.pmod(F.xxhash64("term"), F.lit(FILTER_BITS))
-    rows = terms.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A filter of :data:`FILTER_BITS` bits, packed, that all hashes in ``key`` pass."""
+    bit = F.pmod(F.col("key"), F.lit(FILTER_BITS))
+    rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     bits = np.zeros(FILTER_BITS + 32768, bool)
     for row in rows:
         part = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
         first = (row["at"] - 1) * 32768 + 1
         bits[first : first + len(part)] = part
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+    return np.packbits(bits, bitorder="little")
+
+
+def _occurrences(texts: DataFrame, terms: DataFrame, counted: bool) -> DataFrame:
+    """Where ``terms`` occur: each place, or with ``counted`` the number of texts (as ``start``) by batch.
+
+    Tasks get a filter of :data:`FILTER_BITS` bits; the few other words that
+    pass it find no partner in a later join with the terms. A second filter
+    tells which texts may occur in several rows: those are counted under their
+    own hash, all others under the hash 0.
+    """
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(_filter(terms.select(F.xxhash64("term").alias("key"))))
+    copied = texts.groupBy(F.xxhash64("text").alias("key")).count().where("count > 1")
+    repeated = context.broadcast(_filter(copied) if counted else None)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.unpackbits(shared.value, bitorder="little").astype(bool)
+        copies = np.unpackbits(repeated.value, bitorder="little").astype(bool) if counted else None
         some, known = bool(own.any()), {}
 
-        def wanted(term: str) -> bool:
-            return bool(own[_signed(xxhash.xxh64_intdigest(term.encode(), 42)) % FILTER_BITS])
+        def passes(text: str, bits: np.ndarray) -> bool:
+            return bool(bits[_signed(xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), 42)) % FILTER_BITS])
 
         for batch in batches:
             known.clear()
@@ -214,9 +227,12 @@ def _occurrences(texts: DataFrame, terms: DataFrame, counted: bool) -> DataFrame
             for text in batch["text"].to_pylist() if some else ():
                 words = set(text.split())
                 for word in words.difference(known):
-                    known[word] = frozenset(term for term in map(str.lower, _TOKEN.findall(word)) if _WORD.fullmatch(term) and wanted(term))
+                    known[word] = frozenset(term for term in map(str.lower, _TOKEN.findall(word)) if _WORD.fullmatch(term) and passes(term, own))
                 hits = frozenset().union(*filter(None, map(known.__getitem__, words)))
-                if counted:
+                if counted and hits and passes(text, copies):
+                    own_hash = _text_hash(text)
+                    rows += [(own_hash, term, 1, 0) for term in hits]
+                elif counted:
                     for term in hits:
                         uses[term] = uses.get(term, 0) + 1
                 elif hits:

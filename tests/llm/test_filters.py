@@ -57,6 +57,14 @@ def test_copies_are_no_evidence_for_terms(spark):
     assert all([span.kind for span in row.spans] == ["email"] for row in found)
 
 
+def test_copies_do_not_hide_terms(spark):
+    # made-up person and address; each text is copied many times
+    rows = [(i, f"{word} Kowalski jan@example.org {word}") for i, word in enumerate(["one", "two", "three"] * 30)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    clean = privacy.sanitise(documents, privacy.find_disclosures(documents))
+    assert {row.text for row in clean.collect()} == {f"{word} [TERM] [EMAIL] {word}" for word in ["one", "two", "three"]}
+
+
 def test_quality_measures_equal_brute_force(spark):
     pick = random.Random(2)
     parts = ["a ", "b ", "c\n", "  ", "\t", "#d ", "é ", "\n", "x\x0b", "\xa0"]
