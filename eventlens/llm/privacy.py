@@ -60,26 +60,46 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def entities(kind: str, value: str) -> set[str]:
+    """What a found value names: itself, and the owner, domain, network or block of numbers behind it."""
+    value = value.lower()
+    if kind == "email":
+        name, domain = value.split("@")
+        return {value, f"{name}@", f"@{domain}"}
+    if kind == "ip":
+        return {value, value.rpartition(".")[0] + "."}
+    digits = "".join(filter(str.isdigit, value))
+    # the last digits tell subscribers apart; a card's first six name its issuer
+    return {digits, digits[:6] + "-" if kind == "card" else digits[:-4] + "-"}
+
+
 def find_disclosures(
-    documents: DataFrame, reach: int = 5, min_contexts: int = 3, remove_bits: float = 1.0, generalise_bits: float = 2.0
+    documents: DataFrame, reach: int = 5, doubt: float = 0.2, remove_bits: float = 1.0, generalise_bits: float = 2.0
 ) -> DataFrame:
     """Find personal data and, by corpus statistics, the terms that reveal it.
 
-    An entity is one e-mail address, number and so on. A term (a word of three
-    letters or more) near an entity lowers the information that it takes to name
-    the entity from its self-information to ``log2(documents with the term /
-    documents with the term near the entity)`` bits, the difference being their
-    pointwise mutual information. Terms that leave at most ``remove_bits`` are
-    to be removed and those that leave at most ``generalise_bits`` generalised,
-    wherever they occur. Near means within ``reach`` words; a term counts only
-    if it was seen near the entity in ``min_contexts`` different contexts, so
-    copies of one text are no evidence.
+    An entity is one e-mail address, number and so on, and also what several of
+    them share: an owner's name at any provider, a domain, a network, a block of
+    numbers (:func:`entities`). So values that are mentioned once or twice add
+    to common evidence. A term (a word of three letters or more) near an entity
+    lowers the information that it takes to name the entity from its
+    self-information to ``log2(documents with the term / documents with the term
+    near the entity)`` bits, the difference being their pointwise mutual
+    information. Few observations prove little, so ``log2(1 / doubt) / contexts``
+    bits are added for the different contexts in which the two were seen: for a
+    term that never occurs elsewhere, the sum is the exact confidence bound at
+    the risk ``doubt``. Copies of one text are one context.
+
+    Terms that leave at most ``remove_bits`` are to be removed and those that
+    leave at most ``generalise_bits`` generalised, wherever they occur. Near
+    means within ``reach`` words.
 
     Returns each row's ``doc_id, text_hash`` and ``spans``: an array of
     ``kind, start, end, action``, in code points, end exclusive, with the kinds
     of :data:`KINDS` first, then terms. Null texts have none.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    most = max(remove_bits, generalise_bits)
     near = (
         texts.select("text")
         .mapInArrow(lambda batches: map(lambda batch: _mentions(batch, reach), batches), "entity long, term string, context long, document long")
@@ -89,18 +109,20 @@ def find_disclosures(
         .agg(F.count("*").alias("documents"))
         .groupBy("entity", "term")
         .agg(F.sum("documents").alias("together"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= min_contexts)
+        .withColumn("unproven", -F.log2(F.lit(doubt)) / F.col("contexts"))
+        .where(F.col("unproven") <= most)
+        # the entity that the term says most about; how often the term is used is the same for all
         .groupBy("term")
-        .agg(F.max("together").alias("together"))
+        .agg(F.min(F.col("unproven") - F.log2("together")).alias("least"))
     )
     candidates = settled(near)
     # rows of the same text count once; texts that occur once have the hash 0 and come counted
     counted = _occurrences(texts, candidates, counted=True).groupBy("text_hash", "term").agg(F.sum("start").alias("rows"))
     uses = counted.groupBy("term").agg(F.sum(F.when(F.col("text_hash") == 0, F.col("rows")).otherwise(1)).alias("uses"))
-    bits = F.log2(F.greatest(F.col("uses") / F.col("together"), F.lit(1.0)))
+    bits = F.log2("uses") + F.col("least")
     telling = settled(
         candidates.join(uses, "term")
-        .where(bits <= max(remove_bits, generalise_bits))
+        .where(bits <= most)
         .select("term", F.when(bits <= remove_bits, "remove").otherwise("generalise").alias("action"))
     )
     terms = (
@@ -181,8 +203,9 @@ def _mentions(batch: pa.RecordBatch, reach: int) -> pa.RecordBatch:
             before = _TOKEN.findall(text[max(0, start - 40 * reach) : start])[-reach:]
             after = _TOKEN.findall(text[end : end + 40 * reach])[:reach]
             terms = {word.lower() for word in before + after if _WORD.fullmatch(word)}
-            entity, context = _text_hash(f"{kind}:{text[start:end].lower()}"), _text_hash(" ".join([*before, "", *after]))
-            rows += [(entity, term, context, document) for term in terms]
+            context = _text_hash(" ".join([*before, "", *after]))
+            named = [_text_hash(f"{kind}:{entity}") for entity in entities(kind, text[start:end])]
+            rows += [(entity, term, context, document) for entity in named for term in terms]
     columns = zip(*rows) if rows else ((),) * 4
     kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
     return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], ["entity", "term", "context", "document"])

@@ -57,6 +57,16 @@ def test_copies_are_no_evidence_for_terms(spark):
     assert all([span.kind for span in row.spans] == ["email"] for row in found)
 
 
+def test_terms_near_rarely_mentioned_entities_are_found(spark):
+    # made-up people and addresses: no address occurs twice, but they share a domain or an owner
+    rows = [(i, f"{word} Zubrowka {word}@zubrowka.example {word}") for i, word in enumerate(["one", "two", "three"])]
+    rows += [(10 + i, f"{word} Kowalski jan.k@{word}.example {word}") for i, word in enumerate(["four", "five"])]
+    documents = spark.createDataFrame([*rows, (20, "six Nowak ewa@six.example")], SCHEMA)
+    texts = {row.doc_id: row.text for row in privacy.sanitise(documents, privacy.find_disclosures(documents)).collect()}
+    assert texts[0] == "one [TERM] [EMAIL] one" and texts[10] == "four [Name] [EMAIL] four"
+    assert texts[20] == "six Nowak [EMAIL]"  # one mention proves nothing
+
+
 def test_copies_do_not_hide_terms(spark):
     # made-up person and address; each text is copied many times
     rows = [(i, f"{word} Kowalski jan@example.org {word}") for i, word in enumerate(["one", "two", "three"] * 30)]
