@@ -35,6 +35,7 @@ class ToxicityModel:
     weights: np.ndarray  # log-odds less the drift, by token bucket
     rate: float  # the exponential rate at which chance passages get rarer with their score
     scale: float  # the number of chance passages for each token at score 0
+    spread: float  # the variance of that number between documents, relative to its square
     intercept: float
     slope: float
 
@@ -46,18 +47,23 @@ class ToxicityModel:
     def evidence(self, tokens: int, scores: list[float]) -> float:
         """How unlikely a document's best passages are by chance, as a negative logarithm.
 
-        Takes the best ``r`` passages together for each ``r`` and keeps the most
-        telling number, by the extreme-value law for sums of passage scores.
+        For each ``r``, compares the number of passages as good as the ``r``-th
+        with the number that chance gives in as many tokens, and keeps the most
+        telling comparison. Chance passages are counted as a Poisson number
+        whose mean differs between documents by a gamma distribution, so a long
+        text with slightly more of them than usual is not unlikely.
         """
         if not tokens or not scores:
             return 0.0
-        level = np.log(self.scale * tokens)
-        normal = self.rate * np.sort(np.array(scores))[::-1][:50] - level
-        sums, r = np.cumsum(normal), np.arange(1, len(normal) + 1)
-        logs = np.concatenate([[0.0], np.cumsum(np.log(r))])
-        # p(sum) is about exp(-sum) * sum^(r-1) / (r! (r-1)!); r doubles the tests made before it
-        tail = sums - (r - 1) * np.log(np.maximum(sums, 1.0)) + logs[r] + logs[r - 1] - r * np.log(2)
-        return float(max(0.0, tail.max()))
+        best, r, shape = np.sort(np.array(scores))[::-1], np.arange(1.0, len(scores) + 1), 1 / self.spread
+        mean = self.scale * tokens * np.exp(-self.rate * best)
+        share = mean / (mean + shape)
+        exactly = np.cumsum(np.log(shape + r - 1) - np.log(r)) + r * np.log(share) - shape * np.log1p(mean / shape)
+        # above the mean, each further passage is less likely by this factor at least
+        factor = np.maximum((r + shape) / (r + 1) * share, share)
+        more = np.where(r > mean, exactly - np.log1p(-np.minimum(factor, 1 - 1e-12)), 0)
+        # the chances 1 / (r (r + 1)) sum to 1 over all comparisons
+        return float(max(0.0, (-more - np.log(r * (r + 1))).max()))
 
     def probability(self, evidence: float) -> float:
         return float(1 / (1 + np.exp(-(self.intercept + self.slope * np.log1p(evidence)))))
@@ -143,7 +149,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     counts = np.zeros((BUCKETS, 3))
     counts[rows[:, 0]] = rows[:, 1:]
     everything, clean, toxic = counts.T
-    nothing = ToxicityModel(np.full(BUCKETS, -DRIFT), 1.0, 1.0, -5.0, 0.0)
+    nothing = ToxicityModel(np.full(BUCKETS, -DRIFT), 1.0, 1.0, 1.0, -5.0, 0.0)
     if not clean.sum() or not toxic.sum():
         return nothing
 
@@ -152,7 +158,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     deviation = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
     log_odds = odds(toxic) - odds(clean)
     weights = np.maximum(log_odds - CAUTION * deviation, 0) - DRIFT
-    rough = ToxicityModel(weights.astype(np.float32), 1.0, 1.0, 0.0, 1.0)
+    rough = ToxicityModel(weights.astype(np.float32), 1.0, 1.0, 1.0, 0.0, 1.0)
     held = [
         (row["toxic"], row["tokens"], row["scores"])
         for row in _passage_scores(bodies.where("part = 1").select("toxic", "body"), rough).collect()
@@ -161,10 +167,14 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     chance = [value for label, _, scores in held if not label for value in scores]
     rate = (1 + len(chance)) / (1 + sum(chance))
     scale = (1 + len(chance)) / (1 + sum(tokens for label, tokens, _ in held if not label))
-    scaled = ToxicityModel(rough.weights, rate, scale, 0.0, 1.0)
+    clean_held = np.array([(tokens, len(scores)) for label, tokens, scores in held if not label], float).reshape(-1, 2)
+    expected, seen = scale * clean_held[:, 0], clean_held[:, 1]
+    # what the documents vary beyond a Poisson number, and the error of the scale itself
+    spread = max(0.0, ((seen - expected) ** 2 - seen).sum() / max((expected**2).sum(), 1e-9)) + 1 / (1 + len(chance))
+    scaled = ToxicityModel(rough.weights, rate, scale, spread, 0.0, 1.0)
     evidence = np.array([scaled.evidence(tokens, scores) for _, tokens, scores in held])
     intercept, slope = _logistic(np.log1p(evidence), np.array([label for label, *_ in held], float))
-    return ToxicityModel(rough.weights, rate, scale, intercept, slope)
+    return ToxicityModel(rough.weights, rate, scale, spread, intercept, slope)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -241,7 +251,7 @@ def _passage_scores(labelled: DataFrame, model: ToxicityModel) -> DataFrame:
             found = [model.passages(body.as_py()) for body in batch["body"]]
             columns = [
                 pa.array([tokens for tokens, _ in found], pa.int64()),
-                pa.array([sorted((value for value, *_ in passages), reverse=True)[:50] for _, passages in found], pa.list_(pa.float64())),
+                pa.array([[value for value, *_ in passages] for _, passages in found], pa.list_(pa.float64())),
             ]
             yield pa.RecordBatch.from_arrays([batch["toxic"], *columns], ["toxic", "tokens", "scores"])
 

@@ -148,6 +148,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert {row.doc_id for row in kept.collect()} == {i for i, score in scores.items() if score < 0.5}
 
 
+def test_long_clean_texts_have_no_evidence():
+    model = toxicity.ToxicityModel(np.zeros(1), 1.7, 0.003, 0.1, -4.5, 2.8)
+    pick = np.random.default_rng(4)
+    for tokens in (1_000, 10_000, 100_000, 1_000_000):
+        n = round(model.scale * tokens)
+        usual = -np.log((np.arange(n) + 0.5) / n) / model.rate  # as many passages of each score as chance gives
+        assert model.evidence(tokens, list(usual)) < 1
+        found = [model.evidence(tokens, list(pick.exponential(1 / model.rate, pick.poisson(n)))) for _ in range(300)]
+        assert np.mean(np.array(found) > 3) < 0.05
+        assert model.evidence(tokens, [*usual, *[9.0] * 5]) > 10
+
+
 def test_toxicity_without_labels(spark):
     documents = spark.createDataFrame([(1, "some text")], SCHEMA)
     model = toxicity.fit(documents, spark.createDataFrame([], "doc_id long, toxic int"))
