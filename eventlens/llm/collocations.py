@@ -2,9 +2,9 @@
 
 Phrases are counted in tries over word ids whose leaves are hash containers: a
 container that grows large bursts into one for each next word. When a task's
-trie reaches its bound, it gives out whole subtrees, each a sorted run of
-phrases with their counts. The runs of all tasks are dealt into ranges of
-phrases, which keep a prefix together however often it occurs, and added up.
+trie reaches its bound, it gives out whole subtrees as a sorted run of
+phrases with their counts. The runs of all tasks are dealt out by prefix and
+added up.
 
 A phrase can only be frequent if its parts are. Words are counted first, then
 pairs of frequent words, then longer phrases of frequent pairs; which parts are
@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,11 +32,13 @@ NO_LANGUAGE = "und"
 #: Bits in the map of frequent parts (8 MB), and in each of its pages.
 MAP_BITS, PAGE_BITS = 1 << 26, 1 << 15
 #: Phrases that a task holds before it gives subtrees out; words it knows before it forgets them.
-MAX_PHRASES, MAX_WORDS = 500_000, 1_000_000
+MAX_PHRASES, MAX_WORDS = 2_000_000, 1 << 20
 #: Phrases in a hash container before it bursts.
 BURST = 4096
-#: Bytes of text counted at a time, except that a document is never divided.
-CHUNK = 2_000_000
+#: Bytes of text counted at a time, except that a document is never divided; and words of it.
+CHUNK, STRETCH = 4_000_000, (1 << 20) - 8
+#: Bits of a word's id: enough for the known words and one more stretch.
+ID_BITS = 21
 
 _BREAK = b"."
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 9)
@@ -44,57 +47,72 @@ RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("count", pa.in
 
 
 class PhraseTrie:
-    """Counts of phrases, each a tuple of word ids.
+    """Counts of phrases that have ``rests`` words after the first.
 
-    ``ends`` counts phrases by their last word here; ``branches`` leads from a
-    word to what follows it: a hash container of the rests, or a trie once that
-    has burst.
+    A branch leads from the first word to a hash container, whose keys pack the
+    ids of the words that follow, or to a trie of them once that has burst.
     """
 
-    def __init__(self) -> None:
-        self.ends: dict[int, int] = {}
-        self.branches: dict[int, dict | PhraseTrie] = {}
-
-    def add(self, phrase: tuple[int, ...], count: int) -> bool:
-        """Count a phrase; true if it is new here."""
-        first, rest = phrase[0], phrase[1:]
-        if not rest:
-            new = first not in self.ends
-            self.ends[first] = self.ends.get(first, 0) + count
-            return new
-        branch = self.branches.setdefault(first, {})
-        if isinstance(branch, PhraseTrie):
-            return branch.add(rest, count)
-        new = rest not in branch
-        branch[rest] = branch.get(rest, 0) + count
-        if len(branch) > BURST:
-            burst = self.branches[first] = PhraseTrie()
-            for held, times in branch.items():
-                burst.add(held, times)
+    def __init__(self, rests: int) -> None:
+        self.rests = rests
+        self.branches: dict[int, Counter | PhraseTrie] = {}
+
+    def _cut(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next word of packed ones, and those after it."""
+        shift = ID_BITS * (self.rests - 1)
+        return packed >> shift, packed & ((1 << shift) - 1)
+
+    def add(self, first: np.ndarray, rest: np.ndarray) -> int:
+        """Count phrases; how many of them are new."""
+        order = np.argsort(first, kind="stable")
+        first, rest = first[order], rest[order]
+        starts = np.flatnonzero(np.diff(first, prepend=-1))
+        new = 0
+        for word, start, end in zip(first[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(first)]):
+            branch = self.branches.get(word)
+            if branch is None:
+                branch = self.branches[word] = Counter()
+            if isinstance(branch, PhraseTrie):
+                new += branch.add(*self._cut(rest[start:end]))
+                continue
+            before = len(branch)
+            branch.update(rest[start:end].tolist())
+            new += len(branch) - before
+            if self.rests > 1 and len(branch) > BURST:
+                self.branches[word] = self._burst(branch)
         return new
 
+    def _burst(self, container: Counter) -> PhraseTrie:
+        node = PhraseTrie(self.rests - 1)
+        words, rests = self._cut(np.fromiter(container, np.int64, len(container)))
+        for word, rest, count in zip(words.tolist(), rests.tolist(), container.values()):
+            node.branches.setdefault(word, Counter())[rest] = count
+        return node
+
     def __len__(self) -> int:
-        return len(self.ends) + sum(map(len, self.branches.values()))
+        return sum(map(len, self.branches.values()))
 
-    def phrases(self) -> Iterator[tuple[tuple[int, ...], int]]:
-        yield from (((word,), count) for word, count in self.ends.items())
+    def phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First words, packed rests and counts of all phrases."""
+        parts = []
         for word, branch in self.branches.items():
-            held = branch.phrases() if isinstance(branch, PhraseTrie) else branch.items()
-            yield from (((word, *rest), count) for rest, count in held)
-
-    def take_subtrees(self, least: int) -> Iterator[Iterable[tuple[tuple[int, ...], int]]]:
-        """Remove the largest subtrees until ``least`` phrases are out; the phrases of each."""
-        out = 0
-        for word in [None, *sorted(self.branches, key=lambda word: -len(self.branches[word]))]:
-            if out >= least:
-                return
-            subtree = PhraseTrie()
-            if word is None:
-                subtree.ends, self.ends = self.ends, {}
+            if isinstance(branch, PhraseTrie):
+                follow, rest, count = branch.phrases()
+                rest = follow << ID_BITS * branch.rests | rest
             else:
-                subtree.branches[word] = self.branches.pop(word)
-            out += len(subtree)
-            yield subtree.phrases()
+                rest, count = (np.fromiter(part, np.int64, len(branch)) for part in (branch, branch.values()))
+            parts.append((np.full(len(rest), word), rest, count))
+        return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.int64),) * 3
+
+    def take_subtrees(self, least: int) -> PhraseTrie:
+        """Remove the largest subtrees, whole, until ``least`` phrases are out."""
+        out, taken = PhraseTrie(self.rests), 0
+        for word in sorted(self.branches, key=lambda word: -len(self.branches[word])):
+            if taken >= least:
+                break
+            out.branches[word] = self.branches.pop(word)
+            taken += len(out.branches[word])
+        return out
 
 
 class Vocabulary(dict):
@@ -110,6 +128,20 @@ class Vocabulary(dict):
         self.hashes.append(xxhash.xxh64_intdigest(word, 42))
         return number
 
+    def run(self, lang: str, trie: PhraseTrie) -> pa.RecordBatch:
+        """A trie's phrases as a sorted run."""
+        first, rest, count = trie.phrases()
+        ids = [first] if first.any() else []  # single words have no prefix
+        ids += [rest >> ID_BITS * i & (1 << ID_BITS) - 1 for i in range(trie.rests - 1, -1, -1)]
+        words = pa.array(self.words, pa.binary())
+        rank = np.empty(len(words), np.int64)
+        rank[pc.array_sort_indices(words).to_numpy()] = np.arange(len(words))
+        order = np.lexsort([rank[column] for column in reversed(ids)])
+        texts = [words.take(pa.array(column[order])) for column in ids]
+        phrases = pc.binary_join_element_wise(*texts, b" ") if len(texts) > 1 else texts[0]
+        langs = pa.array([lang], pa.string()).take(pa.array(np.zeros(len(order), np.int64)))
+        return pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(count[order])], schema=RUN)
+
 
 def _part_hashes(hashes: np.ndarray, length: int, lang: str) -> np.ndarray:
     """A hash for each run of one or two words, as :func:`_part_slot` computes it."""
@@ -147,67 +179,52 @@ def count_runs(documents: DataFrame, lengths: tuple[int, ...], part: int = 0, fr
     """
     shared = None if frequent is None else documents.sparkSession.sparkContext.broadcast(frequent)
 
-    def phrases(ids: np.ndarray, hashes: np.ndarray, lang: str) -> Iterator[tuple[tuple[int, ...], int]]:
+    def phrases(ids: np.ndarray, hashes: np.ndarray, lang: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the phrases that begin in this stretch: first words and packed rests."""
         word = ids > 0
-        if shared is None:
-            fits, size = word, 1
-        else:
+        fits, size = word, 1
+        if shared is not None:
             size = part
             slots = _part_hashes(hashes[ids], part, lang) & np.uint64(MAP_BITS - 1)
             fits = (shared.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             for i in range(part):
                 fits = fits & word[i : len(word) - part + 1 + i]
         for length in lengths:
-            starts = len(ids) - length + 1
+            starts = min(len(ids) - length + 1, STRETCH)
             if starts <= 0:
                 continue
-            whole = np.logical_and.reduce([fits[i : i + starts] for i in range(length - size + 1)])
-            places = np.flatnonzero(whole)
-            yield from Counter(zip(*(ids[places + i].tolist() for i in range(length)))).items()
-
-    def run(lang: str, words: list[bytes], subtree: Iterable[tuple[tuple[int, ...], int]]) -> pa.RecordBatch:
-        rows = sorted((b" ".join([words[i] for i in phrase]), count) for phrase, count in subtree)
-        texts = pa.array([phrase for phrase, _ in rows], pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), texts, pa.array([count for _, count in rows], pa.int64())], schema=RUN)
+            places = np.flatnonzero(np.logical_and.reduce([fits[i : i + starts] for i in range(length - size + 1)]))
+            columns = [ids[places + i] for i in range(length)]
+            first = columns.pop(0) if length > 1 else np.zeros(len(places), np.int64)
+            rest = columns.pop(0)
+            for column in columns:
+                rest = rest << ID_BITS | column
+            yield length, first, rest
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, tries, held = Vocabulary(), {}, 0
         for lang, body in _chunks(batches):
             tokens = body.translate(_LOWER).replace(_BREAK, b" . ").split()
-            ids = np.fromiter(map(vocabulary.__getitem__, tokens), np.int64, len(tokens))
-            trie = tries.setdefault(lang, PhraseTrie())
-            for phrase, count in phrases(ids, np.array(vocabulary.hashes, np.uint64), lang):
-                held += trie.add(phrase, count)
-            forget = len(vocabulary) > MAX_WORDS
-            while held > (0 if forget else MAX_PHRASES):
-                largest = max(tries, key=lambda lang: len(tries[lang]))
-                before = len(tries[largest])
-                for subtree in tries[largest].take_subtrees(before if forget else MAX_PHRASES // 2):
-                    yield run(largest, vocabulary.words, subtree)
-                held -= before - len(tries[largest])
-            if forget:
-                vocabulary, tries = Vocabulary(), {}
-        for lang, trie in tries.items():
-            for subtree in _gathered(trie.take_subtrees(len(trie))):
-                yield run(lang, vocabulary.words, subtree)
+            for start in range(0, len(tokens), STRETCH):
+                stretch = tokens[start : start + STRETCH + max(lengths) - 1]
+                ids = np.fromiter(map(vocabulary.__getitem__, stretch), np.int64, len(stretch))
+                for length, first, rest in phrases(ids, np.array(vocabulary.hashes, np.uint64), lang):
+                    held += tries.setdefault((lang, length), PhraseTrie(max(1, length - 1))).add(first, rest)
+                forget = len(vocabulary.words) > MAX_WORDS
+                while held > (0 if forget else MAX_PHRASES):
+                    largest = max(tries, key=lambda key: len(tries[key]))
+                    subtrees = tries[largest].take_subtrees(held if forget else MAX_PHRASES // 2)
+                    held -= len(subtrees)
+                    yield vocabulary.run(largest[0], subtrees)
+                if forget:
+                    vocabulary, tries = Vocabulary(), {}
+        yield from (vocabulary.run(lang, trie) for (lang, _), trie in tries.items() if len(trie))
 
     return documents.select(
         F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("body")
     ).where("body is not null").mapInArrow(scan, "lang string, phrase string, count long")
 
 
-def _gathered(subtrees: Iterable[Iterable], least: int = 10_000) -> Iterator[list]:
-    """Small subtrees put together, so that a run is worth a batch."""
-    held: list = []
-    for subtree in subtrees:
-        held.extend(subtree)
-        if len(held) >= least:
-            yield held
-            held = []
-    if held:
-        yield held
-
-
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Texts of one language joined by line breaks, a few megabytes at a time."""
     for batch in batches:
@@ -222,10 +239,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         yield from ((lang, b"\n".join(bodies)) for lang, bodies in held.items())
 
 
-def merge_runs(runs: DataFrame, min_count: int) -> DataFrame:
-    """Counts of all runs added up, for phrases that reach ``min_count``."""
-    ranges = runs.repartitionByRange("lang", "phrase")
-    return ranges.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+def merge_runs(runs: DataFrame, min_count: int = 1) -> DataFrame:
+    """Counts of all runs added up by prefix, for phrases that reach ``min_count``.
+
+    The prefix is two words, so that phrases after a very common word are spread.
+    """
+    parts = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
+    total = F.sum("count").alias("count")
+    return parts.groupBy("lang", "prefix", "phrase").agg(total).where(F.col("count") >= min_count).drop("prefix")
 
 
 def mine_collocations(
@@ -243,13 +264,13 @@ def mine_collocations(
     by score, count and phrase, ``n`` being the words of the language. Null texts
     are empty; a null language counts as ``und``.
     """
-    runs = stored(count_runs(documents, (1,)))
-    totals = runs.groupBy("lang").agg(F.sum("count").alias("n"))
-    levels = [stored(merge_runs(runs, min_count))]
+    words = stored(merge_runs(count_runs(documents, (1,))))
+    totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    levels = [words.where(F.col("count") >= min_count)]
     for part, lengths in ((1, (2,)), (2, tuple(range(3, max_words + 1)))):
         if lengths and lengths[0] <= max_words:
             known = frequent_parts(levels[-1], part)
-            levels.append(stored(merge_runs(stored(count_runs(documents, lengths, part, known)), min_count)))
+            levels.append(stored(merge_runs(count_runs(documents, lengths, part, known), min_count)))
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.unionByName(level)

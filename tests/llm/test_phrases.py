@@ -1,9 +1,11 @@
 """Collocation mining against brute force, on small made-up texts."""
 
+import functools
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from eventlens.llm import collocations
@@ -54,6 +56,7 @@ def test_collocations_equal_brute_force(spark, monkeypatch, bound):
     for name, value in zip(("MAX_PHRASES", "MAX_WORDS", "BURST"), bound):
         monkeypatch.setattr(collocations, name, value)
     monkeypatch.setattr(collocations, "CHUNK", 300)
+    monkeypatch.setattr(collocations, "STRETCH", 50)
     documents = spark.createDataFrame(rows, SCHEMA)
     found = collocations.mine_collocations(documents, min_count=5, top=40)
     want = expected(rows, 5, 40)
@@ -65,17 +68,19 @@ def test_collocations_of_an_empty_table(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_phrase_trie_gives_out_whole_subtrees(monkeypatch):
+@pytest.mark.parametrize("rests", [1, 2, 3])
+def test_phrase_trie_gives_out_whole_subtrees(monkeypatch, rests):
     monkeypatch.setattr(collocations, "BURST", 4)
-    trie, pick, counts = collocations.PhraseTrie(), random.Random(1), Counter()
-    for _ in range(600):
-        phrase = tuple(pick.randint(1, 6) for _ in range(pick.randint(1, 4)))
-        assert trie.add(phrase, 2) == (phrase not in counts)
-        counts[phrase] += 2
+    trie, pick, counts = collocations.PhraseTrie(rests), random.Random(1), Counter()
+    packed = lambda words: functools.reduce(lambda key, word: key << collocations.ID_BITS | word, words)
+    for _ in range(20):
+        phrases = [tuple(pick.randint(1, 6) for _ in range(rests + 1)) for _ in range(30)]
+        new = set(phrases) - set(counts)
+        counts.update(phrases)
+        assert trie.add(np.array([p[0] for p in phrases]), np.array([packed(p[1:]) for p in phrases])) == len(new)
     assert len(trie) == len(counts)
-    out = [list(subtree) for subtree in trie.take_subtrees(len(counts) // 2)]
-    firsts = [{phrase[0] for phrase, _ in subtree if len(phrase) > 1} for subtree in out[1:]]
-    assert all(len(first) == 1 for first in firsts)
-    left = list(trie.phrases())
-    assert {phrase[0] for phrase, _ in left}.isdisjoint(set().union(*firsts))
-    assert Counter(dict(sum(out, left))) == counts
+    out = trie.take_subtrees(len(counts) // 2)
+    assert len(out) >= len(counts) // 2 and len(out) + len(trie) == len(counts)
+    assert set(out.branches).isdisjoint(trie.branches)
+    found = [dict(zip(zip(first.tolist(), rest.tolist()), count.tolist())) for first, rest, count in (out.phrases(), trie.phrases())]
+    assert found[0] | found[1] == {(p[0], packed(p[1:])): n for p, n in counts.items()}
