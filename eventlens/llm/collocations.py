@@ -17,6 +17,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,15 +95,16 @@ class PhraseTrie:
 
     def phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First words, packed rests and counts of all phrases."""
-        parts = []
+        containers = {word: branch for word, branch in self.branches.items() if isinstance(branch, Counter)}
+        sizes = [len(container) for container in containers.values()]
+        held = lambda parts: np.fromiter(chain.from_iterable(parts), np.int64, sum(sizes))
+        first = np.repeat(np.fromiter(containers, np.int64, len(sizes)), sizes)
+        found = [(first, held(containers.values()), held(container.values() for container in containers.values()))]
         for word, branch in self.branches.items():
             if isinstance(branch, PhraseTrie):
                 follow, rest, count = branch.phrases()
-                rest = follow << ID_BITS * branch.rests | rest
-            else:
-                rest, count = (np.fromiter(part, np.int64, len(branch)) for part in (branch, branch.values()))
-            parts.append((np.full(len(rest), word), rest, count))
-        return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.int64),) * 3
+                found.append((np.full(len(rest), word), follow << ID_BITS * branch.rests | rest, count))
+        return tuple(map(np.concatenate, zip(*found)))
 
     def take_subtrees(self, least: int) -> PhraseTrie:
         """Remove the largest subtrees, whole, until ``least`` phrases are out."""
@@ -128,6 +130,11 @@ class Vocabulary(dict):
         self.hashes.append(xxhash.xxh64_intdigest(word, 42))
         return number
 
+    def ids(self, tokens: pa.Array) -> np.ndarray:
+        """The id of each word; each different word is looked up once."""
+        coded = tokens.dictionary_encode()
+        return np.array([self[word] for word in coded.dictionary.to_pylist()], np.int64)[coded.indices.to_numpy()]
+
     def run(self, lang: str, trie: PhraseTrie) -> pa.RecordBatch:
         """A trie's phrases as a sorted run."""
         first, rest, count = trie.phrases()
@@ -204,10 +211,12 @@ def count_runs(documents: DataFrame, lengths: tuple[int, ...], part: int = 0, fr
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, tries, held = Vocabulary(), {}, 0
         for lang, body in _chunks(batches):
-            tokens = body.translate(_LOWER).replace(_BREAK, b" . ").split()
+            spaced = pa.array([body.translate(_LOWER).replace(_BREAK, b" . ")], pa.large_binary()).cast(pa.large_string())
+            tokens = pc.ascii_split_whitespace(spaced).flatten()
+            tokens = tokens.filter(pc.not_equal(tokens, ""))
             for start in range(0, len(tokens), STRETCH):
                 stretch = tokens[start : start + STRETCH + max(lengths) - 1]
-                ids = np.fromiter(map(vocabulary.__getitem__, stretch), np.int64, len(stretch))
+                ids = vocabulary.ids(stretch.cast(pa.large_binary()))
                 for length, first, rest in phrases(ids, np.array(vocabulary.hashes, np.uint64), lang):
                     held += tries.setdefault((lang, length), PhraseTrie(max(1, length - 1))).add(first, rest)
                 forget = len(vocabulary.words) > MAX_WORDS
