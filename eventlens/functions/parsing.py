@@ -88,7 +88,10 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None =
     listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]")))
     staged = df.select(*keep, F.when(line.rlike(OBJECT_START_RE), listed).alias("_listed"), F.xxhash64(line).alias("_hash"))
     whole = F.try_variant_get("_listed", "$[1]", "long") == F.col("_hash")
-    staged = staged.select(*keep, F.when(whole, F.try_variant_get("_listed", "$[0]", "variant")).alias(_VARIANT))
+    value = F.when(whole, F.try_variant_get("_listed", "$[0]", "variant"))
+    # Filters on the parsed fields stay above the explosion of this one-item list. Without it
+    # Spark copies them below the parse, with a further parse of the line in each copy.
+    staged = staged.select(*keep, F.explode(F.array(value)).alias(_VARIANT))
     fields = {}
     for name in RAW_FIELDS[1:]:
         fields[name] = string_field(name)

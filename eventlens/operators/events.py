@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import parse_lines
-from eventlens.sources.schemas import EVENT_ATTRIBUTE, check_event, table_columns
+from eventlens.sources.schemas import COMMON_COLUMNS, EVENT_ATTRIBUTE, check_event, table_columns
 
 
 def filter_event_type(df: DataFrame, event: str) -> DataFrame:
@@ -71,6 +71,12 @@ def tables_from_rows(rows: DataFrame) -> dict[str, DataFrame]:
     return {event: project_event_table(filter_event_type(rows, event), event) for event in EVENT_ATTRIBUTE}
 
 
+def stacked_tables(rows: DataFrame) -> DataFrame:
+    """:func:`stored_event_rows` output as both tables' rows with a ``table`` column, in one pass."""
+    own = [F.when(F.col("event") == event, F.col(name)).alias(name) for event, name in EVENT_ATTRIBUTE.items()]
+    return rows.select(F.col("event").alias("table"), *own, *COMMON_COLUMNS)
+
+
 def split_events(event_log: DataFrame, line_col: str = "line") -> dict[str, DataFrame]:
     """Fan raw lines out into one lazy table per stored event type.
 

@@ -163,8 +163,7 @@ def period_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_events(spark: SparkSession, folder: str) -> DataFrame:
     """The log split into the two tables' rows (not written), stacked with a table column."""
-    parts = events.tables_from_rows(events.stored_event_rows(event_log(spark, folder)))
-    return tables.combine_tables(parts["registered"], parts["app_loaded"])
+    return events.stacked_tables(events.stored_event_rows(event_log(spark, folder)))
 
 
 def cluster_by_date(spark: SparkSession, folder: str) -> DataFrame:

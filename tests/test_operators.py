@@ -1,6 +1,7 @@
 """Building blocks: schema conformance, event selection, projections and key builders."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from eventlens.operators import events
 from eventlens.sources import schemas
 from eventlens.sources.tables import cluster_by_date, register_table, write_event_table
 
-ROW = ("1", "2024-03-05T10:00:00.000Z", "registered", "desktop", "17.1", "invite", "")
+# made up: an id that is no number, a long browser text and a campaign outside ASCII
+ROW = ("n/a-17", "2024-02-30T10:00:00.000Z", "Registered ", "tv", "Browser/1.0 " * 250, "", "Frühling ☀ \"50 %\"")
 
 
 def raw(spark, rows=(ROW,), extra=False):
@@ -115,3 +117,13 @@ def test_spread_small_writes_restores_the_setting(spark):
     with spread_small_writes(spark):
         assert spark.conf.get(key) == "1b"
     assert spark.conf.get(key, None) == before
+
+
+def test_a_written_date_comes_from_one_task(spark, tmp_root):
+    days = F.expr("date '2024-01-01' + cast(id % 5 as int)")
+    rows = spark.range(0, 400, numPartitions=8).select(
+        F.lit("web").alias("device_type"), F.lit("app_loaded").alias("event"), days.cast("timestamp").alias("time"), F.col("id").alias("initiator_id"), days.alias("date")
+    )
+    path = write_event_table(rows, tmp_root, "app_loaded")
+    files = [[f for f in os.listdir(f"{path}/{day}") if f.endswith(".parquet")] for day in os.listdir(path) if day.startswith("date=")]
+    assert [len(found) for found in files] == [1] * 5

@@ -1,7 +1,9 @@
 """Physical plans: pruned scans, pushed filters, no Python in batch jobs, few shuffles."""
 
+import pytest
+
 from eventlens.operators.events import split_events
-from eventlens.plans import reports
+from eventlens.plans import blocks, reports
 
 
 def plan_text(df):
@@ -38,3 +40,14 @@ def test_batch_reports_run_no_python(spark, sf0001):
     for name in ("user_activity_summary", "parse_event_log", "dedupe_event_log", "retention_all_periods", "cohort_retention_weekly"):
         physical = plan_text(getattr(reports, name)(spark, sf0001))
         assert "Python" not in physical, name
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.parse_event_log, reports.unknown_event_types, reports.ingest_file_audit, reports.late_arriving_events,
+        blocks.split_events, blocks.read_raw_events, blocks.filter_event_type, blocks.project_registered, blocks.derive_event_date,
+    ],
+)
+def test_each_line_is_parsed_once(spark, sf0001, job):
+    assert plan_text(job(spark, sf0001)).lower().count("parsejson") == 1
