@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import parse_lines
+from eventlens.functions.periods import utc_date
 from eventlens.sources.schemas import COMMON_COLUMNS, EVENT_ATTRIBUTE, check_event, table_columns
 
 
@@ -54,15 +55,16 @@ def stored_event_candidates(event_log: DataFrame, line_col: str = "line") -> Dat
     return event_log.where(holds | line.contains("\\u"))
 
 
-def stored_event_rows(event_log: DataFrame, line_col: str = "line") -> DataFrame:
+def stored_event_rows(event_log: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of every stored event type from raw lines, each line parsed once.
 
-    Columns: ``channel, device_type, event, time, initiator_id, date``; the
-    pre-filter keeps only lines that can hold a stored event type.
+    Columns: those to ``keep``, then ``channel, device_type, event, time,
+    initiator_id, date``; the pre-filter keeps only lines that can hold a stored
+    event type.
     """
-    parsed = parse_lines(stored_event_candidates(event_log, line_col), line_col=line_col, keep=[])
+    parsed = parse_lines(stored_event_candidates(event_log, line_col), line_col=line_col, keep=list(keep))
     return parsed.where(F.col("is_object") & F.col("event").isin(*EVENT_ATTRIBUTE)).select(
-        "channel", "device_type", "event", "time", "initiator_id", "date"
+        *keep, "channel", "device_type", "event", "time", "initiator_id", "date"
     )
 
 
@@ -71,6 +73,41 @@ def tables_from_rows(rows: DataFrame) -> dict[str, DataFrame]:
     return {event: project_event_table(filter_event_type(rows, event), event) for event in EVENT_ATTRIBUTE}
 
 
+#: A time with or without fraction and zone, its date set off by T or a space: date, time of day, fraction, zone.
+LOOSE_TIME_RE = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+
+
+def mended_event(event: Column) -> Column:
+    """An event name without surrounding spaces and with A-Z in lower case."""
+    return F.translate(F.trim(event), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def mended_time(timestamp: Column) -> Column:
+    """UTC TIMESTAMP from the looser forms that clients send; UTC where no zone is given, null where no form fits."""
+    part = lambda group: F.regexp_extract(timestamp, LOOSE_TIME_RE, group)
+    zone = F.when(part(4) == "", "Z").otherwise(part(4))
+    text = F.concat(part(1), F.lit(" "), part(2), F.lit("."), F.rpad(part(3), 6, "0"), zone)
+    return F.when(timestamp.rlike(LOOSE_TIME_RE), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+
+
+def rejected_events(event_log: DataFrame) -> DataFrame:
+    """Registrations and app loads that the strict rules lose by the event's spelling or the time's form.
+
+    One row per line, with the mended event and time, as the stored tables have
+    them. ``stored_without_time`` tells that the strict ingest keeps the line's
+    row, with a null time.
+    """
+    parsed = parse_lines(event_log, keep=["line_id"])
+    event, time = mended_event(F.col("event")), mended_time(F.col("timestamp"))
+    strict = F.coalesce(F.col("event").isin(*EVENT_ATTRIBUTE), F.lit(False))
+    mended = parsed.select(
+        "line_id", "channel", "device_type", event.alias("event"), time.alias("time"), "initiator_id", strict.alias("strict"), F.col("time").isNull().alias("lost")
+    )
+    rejected = mended.where(F.col("event").isin(*EVENT_ATTRIBUTE) & F.col("initiator_id").isNotNull() & F.col("time").isNotNull() & (~F.col("strict") | F.col("lost")))
+    own = [F.when(F.col("event") == event, F.col(name)).alias(name) for event, name in EVENT_ATTRIBUTE.items()]
+    return rejected.select("line_id", *own, "event", "time", "initiator_id", utc_date("time").alias("date"), F.col("strict").alias("stored_without_time"))
+
+
 def stacked_tables(rows: DataFrame) -> DataFrame:
     """:func:`stored_event_rows` output as both tables' rows with a ``table`` column, in one pass."""
     own = [F.when(F.col("event") == event, F.col(name)).alias(name) for event, name in EVENT_ATTRIBUTE.items()]

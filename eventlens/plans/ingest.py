@@ -14,10 +14,10 @@ Variants:
   the new rows, keeping all other dates;
 * :func:`merge_event_tables` - merge new rows into stored ones so that every
   distinct row is stored exactly once (idempotent);
-* :func:`ingest_incremental_files` - append landing files in arrival order,
-  each exactly once, with a durable record of committed files;
 * :func:`write_sorted_bucketed_tables` - tables bucketed by user and sorted by
   user and time within buckets, for joins by user without a shuffle.
+
+Jobs that go on changing stored tables are in :mod:`eventlens.plans.changes`.
 """
 
 from __future__ import annotations
@@ -225,86 +225,6 @@ def merge_event_tables(
         register_table(spark, name, path, event)
 
 
-COMMIT_SCHEMA = "source_file string, batch string"
-
-
-def commit_log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_committed_files"
-
-
-def committed_files(spark: SparkSession, root: str) -> DataFrame:
-    """(source_file, batch) of every landing file already appended, from the durable record."""
-    path = commit_log_path(root)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
-
-
-def _record(spark: SparkSession, root: str, files: list[str], batch: str) -> None:
-    rows = spark.createDataFrame([(f, batch) for f in files], COMMIT_SCHEMA)
-    rows.coalesce(1).write.mode("append").parquet(commit_log_path(root))
-
-
-def _refresh_catalog(spark: SparkSession, root: str, database: str) -> None:
-    for event in EVENTS:
-        name = f"{database}.{event}"
-        if spark.catalog.tableExists(name):
-            spark.catalog.recoverPartitions(name)
-            spark.catalog.refreshTable(name)
-        elif path_exists(spark, table_path(root, event)):
-            register_table(spark, name, table_path(root, event), event)
-
-
-def ingest_incremental_files(
-    spark: SparkSession,
-    event_log: DataFrame,
-    root: str,
-    database: str,
-    files_per_batch: int = 16,
-    max_batches: int | None = None,
-    num_partitions: int | None = DEFAULT_PARTITIONS,
-) -> int:
-    """Append landing files in order of (arrived_at, source_file), each exactly once.
-
-    Each batch of files is staged for both tables, then published into both
-    by atomic renames (see :mod:`eventlens.sources.commit`), then recorded in
-    ``<root>/_committed_files``. A rerun skips recorded files; a restart first
-    finishes any batch that was chosen but not recorded, so a file's rows end
-    up in both tables or in neither, and never twice. Appends add files to
-    date partitions; earlier files are never rewritten. ``max_batches`` stops
-    early (the next run resumes). Returns the number of new batches run.
-    """
-    from eventlens.sources.commit import chosen_batches, publish_batch, stage_batch
-
-    if files_per_batch < 1:
-        raise ValueError("files_per_batch must be at least 1")
-    ensure_database(spark, database, root)
-    recorded = {r.batch for r in committed_files(spark, root).select("batch").distinct().collect()}
-    for key in chosen_batches(spark, root):
-        if key not in recorded:
-            _record(spark, root, publish_batch(spark, root, key), key)
-    done = committed_files(spark, root).select("source_file").distinct()
-    files = event_log.groupBy("source_file").agg(F.max("arrived_at").alias("arrived_at"))
-    pending = files.join(done, "source_file", "left_anti")
-    # The file list is metadata (one row per landing file), like a file source's listing.
-    order = [r.source_file for r in pending.orderBy("arrived_at", "source_file").select("source_file").collect()]
-    batches = 0
-    for start in range(0, len(order), files_per_batch):
-        if max_batches is not None and batches >= max_batches:
-            break
-        batch_files = order[start : start + files_per_batch]
-        key = f"batch-{uuid.uuid4().hex}"
-        lines = event_log.where(F.col("source_file").isin(batch_files))
-        with parsed_once(lines) as tables:
-            frames = {event: conform_event_table(rows, event) for event, rows in tables.items()}
-            stage_batch(spark, root, key, frames, batch_files, num_partitions)
-        _record(spark, root, publish_batch(spark, root, key), key)
-        _refresh_catalog(spark, root, database)
-        batches += 1
-    _refresh_catalog(spark, root, database)
-    return batches
-
-
 # Jobs over a folder holding event_log.parquet. Each writes to a new root under
 # the shared checkpoint folder and returns the stored tables read back.
 
@@ -323,14 +243,6 @@ def ingest_event_log_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_tables(spark, database)
 
 
-def ingest_incremental_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the log's landing files in arrival order; both tables read back."""
-    root = fresh_dir(spark, "incremental")
-    database = new_database_name("incremental")
-    ingest_incremental_files(spark, _log(spark, folder), root, database)
-    return read_tables(spark, database)
-
-
 def write_sorted_bucketed_tables_job(spark: SparkSession, folder: str, buckets: int = 10) -> DataFrame:
     """Ingest into bucketed, sorted tables; both catalog tables read back."""
     root = fresh_dir(spark, "bucketed")

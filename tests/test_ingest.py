@@ -94,21 +94,6 @@ def test_unknown_event_type_raises(spark, tmp_root):
         write_event_table(df, tmp_root, "clicked")
 
 
-def test_incremental_restart_neither_loses_nor_doubles(spark, tmp_root):
-    files = [f"f{i % 3}" for i in range(len(LINES))]
-    log = log_frame(spark, LINES, files)
-    db = ingest.new_database_name("t")
-    assert ingest.ingest_incremental_files(spark, log, tmp_root, db, files_per_batch=1, max_batches=1) == 1
-    ingest.ingest_incremental_files(spark, log, tmp_root, db, files_per_batch=1)
-    assert ingest.ingest_incremental_files(spark, log, tmp_root, db, files_per_batch=2) == 0
-    expected_db = ingest.new_database_name("t")
-    other = tmp_root + "-full"
-    ingest.ingest_event_log(spark, log, other, expected_db)
-    got = sorted(map(tuple, ingest.read_tables(spark, db).collect()), key=str)
-    want = sorted(map(tuple, ingest.read_tables(spark, expected_db).collect()), key=str)
-    assert got == want
-
-
 def test_merge_is_idempotent(spark, tmp_root):
     from eventlens.operators.events import split_events
 
@@ -186,31 +171,3 @@ def test_command_line_jobs(spark, tmp_root):
         parser().parse_args(["ingest", "-i", path, "-o", root, "-b", "1001"])
     with pytest.raises(SystemExit):
         parser().parse_args(["retention", "-t", root, "-p", "day"])
-
-
-def test_incremental_finishes_an_interrupted_commit(spark, tmp_root):
-    from eventlens.operators.events import stored_event_rows, tables_from_rows
-    from eventlens.sources.commit import publish_batch, stage_batch
-    from eventlens.sources.schemas import conform_event_table
-
-    files = [f"f{i % 3}" for i in range(len(LINES))]
-    log = log_frame(spark, LINES, files)
-    db = ingest.new_database_name("t")
-    ingest.ensure_database(spark, db, tmp_root)
-    first = log.where(F.col("source_file") == "f0")
-    frames = {e: conform_event_table(r, e) for e, r in tables_from_rows(stored_event_rows(first)).items()}
-    # A run stopped after choosing its staged batch and moving its files, before recording it.
-    stage_batch(spark, tmp_root, "batch-stopped-1", frames, ["f0"])
-    publish_batch(spark, tmp_root, "batch-stopped-1")
-    # Another run stopped right after choosing its staged batch.
-    second = log.where(F.col("source_file") == "f1")
-    frames2 = {e: conform_event_table(r, e) for e, r in tables_from_rows(stored_event_rows(second)).items()}
-    stage_batch(spark, tmp_root, "batch-stopped-2", frames2, ["f1"])
-    ingest.ingest_incremental_files(spark, log, tmp_root, db, files_per_batch=1)
-    expected_db = ingest.new_database_name("t")
-    ingest.ingest_event_log(spark, log, tmp_root + "-full", expected_db)
-    got = sorted(map(tuple, ingest.read_tables(spark, db).collect()), key=str)
-    want = sorted(map(tuple, ingest.read_tables(spark, expected_db).collect()), key=str)
-    assert got == want
-    recorded = ingest.committed_files(spark, tmp_root).collect()
-    assert sorted(r.source_file for r in recorded) == ["f0", "f1", "f2"]
