@@ -21,6 +21,10 @@ types exactly (integers, decimals, strings) and so needs no Python code.
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +37,7 @@ INTEGER_TEXT_RE = r"^\s*([+-]?[0-9]+)\s*$"
 OBJECT_START_RE = r"^\s*\{"
 
 _VARIANT = "_v"
+_JSON_SPACE = re.compile(r"[ \t\n\r]*")
 
 
 def _field(name: str) -> Column:
@@ -68,20 +73,13 @@ def event_time(ts) -> Column:
     return F.when(ts.rlike(TIMESTAMP_TEXT_RE), F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")))
 
 
-def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None = None, typed_id: bool = True) -> DataFrame:
-    """Parse a column of raw JSON lines.
-
-    Returns ``keep`` columns (default: all input columns) followed by
-    ``is_object`` (the line is one JSON object), ``event_is_string``, the seven
-    raw fields with ``initiator_id`` typed BIGINT, ``time`` and ``date``.
-    Fields are null on lines that are not one JSON object. Without ``typed_id``
-    the id stays text as received, so that ids which are no integers can be seen.
+def _line_values(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns and each line's value, null unless the line is one JSON object.
 
     Sets ``spark.sql.variant.allowDuplicateKeys`` in the session, without which
     Spark takes an object that repeats a field name for invalid.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    keep = list(df.columns) if keep is None else keep
     line = F.col(line_col)
     # The parser stops at the end of the first value. With the line inside a list, anything
     # after the object ends the list early or takes the place of the line's hash, which must follow.
@@ -91,12 +89,22 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None =
     value = F.when(whole, F.try_variant_get("_listed", "$[0]", "variant"))
     # Filters on the parsed fields stay above the explosion of this one-item list. Without it
     # Spark copies them below the parse, with a further parse of the line in each copy.
-    staged = staged.select(*keep, F.explode(F.array(value)).alias(_VARIANT))
-    fields = {}
-    for name in RAW_FIELDS[1:]:
-        fields[name] = string_field(name)
+    return staged.select(*keep, F.explode(F.array(value)).alias(_VARIANT))
+
+
+def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None = None, typed_id: bool = True) -> DataFrame:
+    """Parse a column of raw JSON lines.
+
+    Returns ``keep`` columns (default: all input columns) followed by
+    ``is_object`` (the line is one JSON object), the seven raw fields with
+    ``initiator_id`` typed BIGINT, ``time`` and ``date``. Fields are null on
+    lines that are not one JSON object. Without ``typed_id`` the id stays text
+    as received, so that ids which are no integers can be seen.
+    """
+    keep = list(df.columns) if keep is None else keep
+    fields = {name: string_field(name) for name in RAW_FIELDS[1:]}
     fields["initiator_id"] = integer_id() if typed_id else as_text("initiator_id")
-    out = staged.select(
+    out = _line_values(df, line_col, keep).select(
         *keep,
         F.col(_VARIANT).isNotNull().alias("is_object"),
         *[fields[n].alias(n) for n in RAW_FIELDS],
@@ -104,6 +112,43 @@ def parse_lines(df: DataFrame, line_col: str = "line", keep: list[str] | None =
     return out.withColumn("time", event_time("timestamp")).withColumn("date", utc_date("time"))
 
 
+def field_source(line: str, name: str) -> str | None:
+    """The characters of a top-level field's value in a JSON object's text; of the last one, if repeated."""
+    decoder, found = json.JSONDecoder(strict=False), None
+    skip = lambda at: _JSON_SPACE.match(line, at).end()
+    at = skip(line.index("{") + 1)
+    while line[at] != "}":
+        key, at = decoder.raw_decode(line, at)
+        start = skip(skip(at) + 1)
+        _, end = decoder.raw_decode(line, start)
+        if key == name:
+            found = line[start:end]
+        at = skip(end)
+        if line[at] == ",":
+            at = skip(at + 1)
+    return found
+
+
+def unreadable_ids(event_log: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``raw_id`` of lines whose user id is there but no integer, as the client wrote it.
+
+    A string gives its decoded text. Any other value gives its characters in the
+    line, which the parsed value no longer has (``505.50``, ``1e3``); only those
+    few lines are read once more, by Python.
+    """
+
+    @F.pandas_udf("string")
+    def source(lines: pd.Series) -> pd.Series:
+        return lines.map(lambda line: None if line is None else field_source(line, "initiator_id"))
+
+    value = _field("initiator_id")
+    kind = F.schema_of_variant(value)
+    rows = _line_values(event_log, "line", [*keep, "line"]).where(value.isNotNull() & (kind != "VOID") & integer_id().isNull())
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    parts = rows.select(*keep, text.alias("text"), F.when(kind != "STRING", F.col("line")).alias("line"))
+    return parts.select(*keep, F.coalesce("text", source("line")).alias("raw_id"))
+
+
 def parse_event_log(event_log: DataFrame) -> DataFrame:
     """The timestamped log: one row per line that is a JSON object, any event type."""
     parsed = parse_lines(event_log, keep=["line_id"])

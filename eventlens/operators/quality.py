@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.parsing import parse_lines
+from eventlens.functions.parsing import parse_lines, unreadable_ids
 from eventlens.functions.periods import this_month_key, this_week_key, next_month_key, next_week_key, utc_date
 from eventlens.operators.activity import first_registration_times
 from eventlens.sources.schemas import EVENT_ATTRIBUTE
@@ -225,3 +225,11 @@ def quarantine_summary(event_log: DataFrame) -> DataFrame:
         F.col("reason").isNotNull()
     )
     return bad.groupBy("arrival_date", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def unreadable_user_ids(event_log: DataFrame) -> DataFrame:
+    """User ids that are no integer, as clients wrote them, with how often and when they arrived."""
+    arrived = F.col("arrived_at")
+    return unreadable_ids(event_log, keep=["arrived_at"]).groupBy("raw_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(arrived).alias("first_arrived_at"), F.max(arrived).alias("last_arrived_at")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.functions.metrics import retention_summary_text
 from eventlens.functions.parsing import parse_event_log as _parse_event_log
 from eventlens.functions.parsing import parse_lines
-from eventlens.operators import activity, approx, cohorts, quality, retention
+from eventlens.operators import activity, approx, cohorts, journeys, prediction, quality, retention
 from eventlens.operators.events import stored_event_candidates
 from eventlens.sources.tables import read_event_log, read_event_table
 
@@ -244,3 +244,31 @@ def approx_rolling_7day_active_users(spark: SparkSession, folder: str) -> DataFr
 
 def approx_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_retention_weekly(*_both(spark, folder))
+
+
+# Journeys
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits in the raw log, separated by half an hour without an event."""
+    return journeys.user_sessions(event_log(spark, folder))
+
+
+def weekly_user_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week: users new, kept, back after a pause, and gone."""
+    return journeys.weekly_user_growth(app_loaded(spark, folder))
+
+
+def retention_by_early_action(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-week retention of new users with and without each action of their first week."""
+    return journeys.retention_by_early_action(event_log(spark, folder))
+
+
+def predict_next_week_return(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely users registered since July 2024 are to load the app in the following week."""
+    return prediction.predict_next_week_return(*_both(spark, folder))
+
+
+def unreadable_user_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw user ids that cannot be read as a number."""
+    return quality.unreadable_user_ids(event_log(spark, folder))
