@@ -60,8 +60,10 @@ def rolling_active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def approx_rolling_7day_active_users(app_loaded: DataFrame) -> DataFrame:
-    return rolling_active_users(daily_user_sketches(app_loaded), 7)
+def store_daily_sketches(app_loaded: DataFrame, path: str) -> DataFrame:
+    """Write each date's sketch to ``path`` and read them back; windows of any length need only these."""
+    daily_user_sketches(app_loaded).write.parquet(path)
+    return app_loaded.sparkSession.read.parquet(path)
 
 
 def approx_retention_weekly(registered: DataFrame, app_loaded: DataFrame) -> DataFrame:

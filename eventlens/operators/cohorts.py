@@ -93,8 +93,7 @@ def time_to_first_return(registered: DataFrame, app_loaded: DataFrame) -> DataFr
 
     The join to each user's first registration is on the user id; loads at or
     before it are dropped right after the join and the minimum is combined
-    map-side. Adaptive execution splits the join partition of a user with
-    very many loads, replicating that user's single registration row.
+    map-side. All loads of one user are joined in one task.
     """
     first = first_registration_times(registered).withColumnRenamed("first", "registered_at")
     loads = _timed(app_loaded).select("initiator_id", F.col("time").alias("t"))

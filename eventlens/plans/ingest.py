@@ -157,7 +157,8 @@ def _write_bucketed(tables: dict[str, DataFrame], root: str, database: str, buck
     paths = {}
     for event, rows in tables.items():
         name = f"{database}.{event}"
-        shaped = conform_event_table(rows, event).hint("rebalance", "initiator_id")
+        # one task for each date and bucket, as the writer numbers buckets: its one file is sorted as a whole
+        shaped = conform_event_table(rows, event).repartition("date", F.pmod(F.hash("initiator_id"), F.lit(buckets)))
         (
             shaped.write.format("parquet")
             .mode("errorifexists")

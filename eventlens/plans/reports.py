@@ -17,6 +17,7 @@ from eventlens.functions.parsing import parse_event_log as _parse_event_log
 from eventlens.functions.parsing import parse_lines
 from eventlens.operators import activity, approx, cohorts, journeys, prediction, quality, retention
 from eventlens.operators.events import stored_event_candidates
+from eventlens.session import fresh_dir
 from eventlens.sources.tables import read_event_log, read_event_table
 
 
@@ -239,7 +240,8 @@ def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rolling_7day_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_rolling_7day_active_users(app_loaded(spark, folder))
+    """Estimated users of the trailing seven days, from one stored sketch for each date."""
+    return approx.rolling_active_users(approx.store_daily_sketches(app_loaded(spark, folder), fresh_dir(spark, "sketches")), 7)
 
 
 def approx_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:

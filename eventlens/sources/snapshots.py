@@ -38,12 +38,16 @@ Parts = dict[str, list[str]]
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The folders of each table's parts (``date=...``), and what the change that made it did."""
+    """The folders of each table's parts (``date=...``), and what the change that made it did.
+
+    ``progress`` holds the last micro-batch of each stream that writes here.
+    """
 
     version: int = 0
     tables: dict[str, Parts] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
 
 
 class ConcurrentChange(RuntimeError):
@@ -71,7 +75,15 @@ def adopt(spark: SparkSession, root: str, tables: dict[str, T.StructType]) -> Sn
     return publish(spark, root, base, parts, {name: schema.jsonValue() for name, schema in tables.items()})
 
 
-def publish(spark: SparkSession, root: str, base: Snapshot, changed: dict[str, Parts], schemas: dict[str, dict] | None = None, note: dict | None = None) -> Snapshot:
+def publish(
+    spark: SparkSession,
+    root: str,
+    base: Snapshot,
+    changed: dict[str, Parts],
+    schemas: dict[str, dict] | None = None,
+    note: dict | None = None,
+    progress: dict[str, int] | None = None,
+) -> Snapshot:
     """Put ``changed`` parts in force on top of ``base``; a part without folders is gone."""
     tables = {name: dict(parts) for name, parts in base.tables.items()}
     for name, parts in changed.items():
@@ -79,7 +91,7 @@ def publish(spark: SparkSession, root: str, base: Snapshot, changed: dict[str, P
         held.update(parts)
         for part in [part for part, folders in held.items() if not folders]:
             del held[part]
-    new = Snapshot(base.version + 1, tables, {**base.schemas, **(schemas or {})}, note or {})
+    new = Snapshot(base.version + 1, tables, {**base.schemas, **(schemas or {})}, note or {}, {**base.progress, **(progress or {})})
     fs = _Fs(spark, root)
     target, draft = f"{_folder(root)}/{new.version:08d}.json", f"{_folder(root)}/draft-{uuid.uuid4().hex}"
     if not fs.create_exclusive(draft, json.dumps(new.__dict__)):

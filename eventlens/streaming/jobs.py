@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.functions.parsing import parse_lines
 from eventlens.operators.quality import bad_log_lines
 from eventlens.operators.retention import period_key
 from eventlens.functions.periods import utc_date
+from eventlens.sources import snapshots
+from eventlens.sources.commit import publish_batch, stage_batch, stream_batch_key
 from eventlens.sources.schemas import EVENT_ATTRIBUTE, EVENT_LOG_SCHEMA, conform_event_table
 from eventlens.sources.tables import path_exists, register_table, table_path
 
@@ -87,7 +87,6 @@ def stream_ingest(
     tables are kept registered in the catalog.
     """
     from eventlens.plans.ingest import parsed_once
-    from eventlens.sources.commit import publish_batch, stage_batch, stream_batch_key
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         key = stream_batch_key(spark, checkpoint, batch_id)
@@ -113,67 +112,79 @@ def stream_ingest(
     return _run(writer, available_now, timeout_s)
 
 
+def _first_deliveries(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``line_id, digest, arrived_at`` of the lines to keep, in order of arrival.
+
+    A text's deliveries are first reduced to one for each time of arrival, so a
+    text that very many lines share is a short list.
+    """
+    row = F.min(F.struct("source_file", "line_no", "line_id"))["line_id"].alias("line_id")
+    arrivals = batch.groupBy("digest", "arrived_at").agg(row)
+    texts = arrivals.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("arrived_at", "line_id"))).alias("seen"))
+    if known is None:
+        texts = texts.withColumn("last", F.lit(None).cast("timestamp"))
+    else:
+        texts = texts.join(known.groupBy("digest").agg(F.max("arrived_at").alias("last")), "digest", "left")
+    memory = DEDUPE_MEMORY // dt.timedelta(microseconds=1)
+
+    def keep(held, delivery):
+        arrived = delivery["arrived_at"]
+        old = F.coalesce(F.unix_micros(arrived) - F.unix_micros(held["last"]) <= memory, F.lit(False))
+        return F.when(old, held).otherwise(F.struct(arrived.alias("last"), F.array_append(held["kept"], delivery).alias("kept")))
+
+    none = F.filter("seen", lambda _: F.lit(False))
+    kept = F.aggregate("seen", F.struct("last", none.alias("kept")), keep)["kept"]
+    return texts.select("digest", F.explode(kept).alias("kept")).select("kept.line_id", "digest", "kept.arrived_at")
+
+
 def stream_dedupe(
-    spark: SparkSession,
-    stream: DataFrame,
-    output: str,
-    checkpoint: str,
-    available_now: bool = True,
-    timeout_s: float | None = None,
-    state_partitions: int | None = None,
-    hash_keys: bool = True,
+    spark: SparkSession, stream: DataFrame, output: str, checkpoint: str, available_now: bool = True, timeout_s: float | None = None
 ):
     """Drop re-delivered lines, remembering each line text for four days of arrival time.
 
-    Files may land in any order: nothing is dropped for being late. State is one
-    timestamp per distinct line text (when it was last kept), forgotten when the
-    text hasn't come for eight days, so a stream that stood still for up to four
-    days still knows all that counts. With ``hash_keys`` the state is keyed by
-    the SHA-256 of the text (32 bytes instead of the whole line; two
-    different lines sharing a digest is not a practical concern); set it
-    to False to key by the text itself. Kept rows are appended to ``output``
-    (Parquet) exactly once via the checkpointed file sink.
+    Files may land in any order: nothing is dropped for being late. The memory is
+    a table of kept texts' SHA-256 digests by date of arrival, of which a batch
+    reads only the dates within its reach; the clock plays no part, so neither a
+    pause nor a backfill changes the result. Kept lines and their digests are
+    published together with the batch's number, so a batch that Spark runs again
+    adds nothing twice. Read them with :func:`deduped_lines`.
     """
-    memory = DEDUPE_MEMORY
 
-    def keep_first_deliveries(key, frames, state):
-        # Defined inside the job so it is shipped to Python workers by value.
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [f for f in frames if len(f)]
-        if not frames:
-            return
-        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        kept_at = pd.Timestamp(state.get[0]) if state.exists else None
-        if len(batch) > 1:
-            batch = batch.sort_values(["arrived_at", "source_file", "line_no"], ignore_index=True)
-        keep = []
-        for i, arrived in enumerate(batch["arrived_at"]):
-            arrived = pd.Timestamp(arrived)
-            if kept_at is None or arrived - kept_at > memory:
-                keep.append(i)
-                kept_at = arrived
-        state.update((kept_at.to_pydatetime(),))
-        state.setTimeoutDuration(int(2 * memory.total_seconds() * 1000))
-        if not keep:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        name, _, number = stream_batch_key(spark, checkpoint, batch_id).rpartition("-")
+        snapshot = snapshots.current(spark, output)
+        if snapshot.progress.get(name, -1) >= int(number):
             return
-        columns = ["line_id", "source_file", "line_no", "arrived_at", "line"]
-        yield batch[columns] if len(keep) == len(batch) else batch.iloc[keep][columns]
-
-    keyed = stream.withColumn("line_key", F.unhex(F.sha2("line", 256))) if hash_keys else stream
-    kept = (
-        keyed.groupBy("line_key" if hash_keys else "line")
-        .applyInPandasWithState(
-            keep_first_deliveries,
-            outputStructType=EVENT_LOG_SCHEMA,
-            stateStructType="kept_at timestamp",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
-        )
-    )
-    writer = kept.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(writer, available_now, timeout_s, state_partitions)
+        lines = batch.withColumns({"digest": F.unhex(F.sha2("line", 256)), "date": utc_date("arrived_at")}).persist()
+        try:
+            first = lines.agg(F.min("date")).first()[0]
+            if first is None:
+                return
+            known = None
+            if "digests" in snapshot.tables:
+                reach = snapshots.part_name(first - DEDUPE_MEMORY)
+                known = snapshots.read(spark, output, "digests", snapshot, [day for day in snapshot.tables["digests"] if day >= reach])
+            key = snapshots.new_key("deduped")
+            digests = _first_deliveries(lines, known).withColumn("date", utc_date("arrived_at"))
+            record = snapshots.write_parts(digests, output, "digests", key)
+            schemas = {"digests": digests.schema.jsonValue(), "kept": lines.drop("digest").schema.jsonValue()}
+            chosen = snapshots.read(spark, output, "digests", snapshots.Snapshot(0, {"digests": record}, schemas))
+            kept = snapshots.write_parts(lines.drop("digest").join(chosen.select("line_id"), "line_id", "left_semi"), output, "kept", key)
+        finally:
+            lines.unpersist()
+        changed = {"digests": snapshots.added(snapshot, "digests", record), "kept": snapshots.added(snapshot, "kept", kept)}
+        snapshots.publish(spark, output, snapshot, changed, schemas, progress={name: int(number)})
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now, timeout_s)
+
+
+def deduped_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that :func:`stream_dedupe` has kept so far."""
+    snapshot = snapshots.current(spark, output)
+    if "kept" not in snapshot.schemas:
+        return spark.createDataFrame([], EVENT_LOG_SCHEMA)
+    return snapshots.read(spark, output, "kept", snapshot).select(*EVENT_LOG_SCHEMA.names)
 
 
 LOADS_SCHEMA = "line_id bigint, source_file string, arrived_at timestamp, initiator_id bigint, time timestamp, date date, status string"
@@ -199,7 +210,6 @@ def stream_watermarked_loads(
     ``<output>/max_time``, from which later batches take their watermark, so
     a restart sees the same watermarks.
     """
-    from eventlens.sources.commit import publish_batch, stage_batch, stream_batch_key
 
     base = output.rstrip("/")
     max_path = f"{base}/max_time"
@@ -277,7 +287,6 @@ def stream_retention_state(
     key = F.when(F.col("time").isNotNull(), F.when(is_reg, period_key("week", d, True)).otherwise(period_key("week", d, False)))
     keyed = parsed.select("initiator_id", key.alias("key"), is_reg.alias("is_reg"))
     state = keyed.groupBy("initiator_id", "key").agg(F.bool_or("is_reg").alias("r"), F.bool_or(~F.col("is_reg")).alias("l"))
-    from eventlens.sources.commit import publish_batch, stage_batch, stream_batch_key
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         key = stream_batch_key(spark, checkpoint, batch_id)

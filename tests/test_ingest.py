@@ -134,6 +134,18 @@ def test_bucketed_tables_are_bucketed(spark, tmp_root):
     assert spark.table(f"{db}.app_loaded").count() == 3
 
 
+def test_each_bucket_of_a_date_is_one_sorted_file(spark, tmp_root):
+    stamp = lambda i: f"2024-12-0{i % 2 + 1}T{i * 7 % 24:02d}:00:00.000Z"
+    lines = [f'{{"event":"app_loaded","timestamp":"{stamp(i)}","initiator_id":{i * 31 % 50}}}' for i in range(400)]
+    db = ingest.new_database_name("t")
+    ingest.write_sorted_bucketed_tables(spark, log_frame(spark, lines).repartition(8), tmp_root, db, buckets=4)
+    rows = spark.read.parquet(f"{tmp_root}/app_loaded").select(F.col("_metadata.file_path").alias("file"), "initiator_id", "time", F.monotonically_increasing_id().alias("at"))
+    files = {}
+    for row in rows.orderBy("at").collect():
+        files.setdefault(row.file, []).append((row.initiator_id, row.time))
+    assert len(files) == 8 and all(found == sorted(found) for found in files.values())
+
+
 def test_raw_json_lines_files(spark, tmp_root):
     from eventlens.plans.ingest import ingest_event_log, read_tables
     from eventlens.sources.tables import read_raw_events, read_raw_lines

@@ -6,6 +6,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from eventlens.operators.retention import retention
 from eventlens.sources.schemas import EVENT_LOG_SCHEMA, table_schema
@@ -55,11 +56,11 @@ def test_dedupe_forgets_after_four_days(spark, tmp_root):
         ("e", BASE + 9 * day + day / 2, ["x"]),
     ]
     land(tmp_root + "/landing", files)
-    for per_trigger, hashed in ((1, True), (3, False)):
+    for per_trigger in (1, 3):
         out = f"{tmp_root}/out{per_trigger}"
         stream = jobs.read_landing_stream(spark, tmp_root + "/landing", per_trigger)
-        jobs.stream_dedupe(spark, stream, out + "/kept", out + "/ck", hash_keys=hashed)
-        kept = sorted((r.source_file, r.line) for r in spark.read.schema(EVENT_LOG_SCHEMA).parquet(out + "/kept").collect())
+        jobs.stream_dedupe(spark, stream, out, out + "/ck")
+        kept = sorted((r.source_file, r.line) for r in jobs.deduped_lines(spark, out).collect())
         assert kept == [("a", "x"), ("a", "y"), ("c", ""), ("c", "x"), ("e", "x")]
 
 
@@ -109,8 +110,8 @@ def test_dedupe_keeps_lines_of_files_that_land_late(spark, tmp_root):
     # Made-up landing files: the second one arrived a day before the first.
     land(tmp_root + "/landing", [("a", BASE + day, ["x"]), ("b", BASE, ["only here", "x"]), ("c", BASE + day, ["z"])])
     out = tmp_root + "/out"
-    jobs.stream_dedupe(spark, jobs.read_landing_stream(spark, tmp_root + "/landing", 1), out + "/kept", out + "/ck")
-    kept = {r.line for r in spark.read.schema(EVENT_LOG_SCHEMA).parquet(out + "/kept").collect()}
+    jobs.stream_dedupe(spark, jobs.read_landing_stream(spark, tmp_root + "/landing", 1), out, out + "/ck")
+    kept = {r.line for r in jobs.deduped_lines(spark, out).collect()}
     assert kept == {"x", "only here", "z"}
 
 
@@ -120,8 +121,8 @@ def test_dedupe_remembers_lines_over_a_restart(spark, tmp_root):
         land(f"{tmp_root}/part{rank}", [(str(rank), BASE, lines)])
         os.makedirs(tmp_root + "/landing", exist_ok=True)
         os.rename(f"{tmp_root}/part{rank}/0000.parquet", f"{tmp_root}/landing/{rank}.parquet")
-        jobs.stream_dedupe(spark, jobs.read_landing_stream(spark, tmp_root + "/landing"), out + "/kept", out + "/ck")
-    assert sorted(r.line for r in spark.read.schema(EVENT_LOG_SCHEMA).parquet(out + "/kept").collect()) == ["x", "y"]
+        jobs.stream_dedupe(spark, jobs.read_landing_stream(spark, tmp_root + "/landing"), out, out + "/ck")
+    assert sorted(r.line for r in jobs.deduped_lines(spark, out).collect()) == ["x", "y"]
 
 
 def test_a_second_stream_into_the_same_tables_adds_its_rows(spark, tmp_root):
@@ -130,3 +131,25 @@ def test_a_second_stream_into_the_same_tables_adds_its_rows(spark, tmp_root):
         jobs.stream_ingest(spark, jobs.read_landing_stream(spark, f"{tmp_root}/landing{rank}"), tmp_root + "/root", f"{tmp_root}/ck{rank}")
     found = spark.read.parquet(tmp_root + "/root/registered").collect()
     assert sorted(r.initiator_id for r in found) == [1, 2]
+
+
+def test_dedupe_forgets_by_arrival_time_only(spark, tmp_root, monkeypatch):
+    """A pause changes nothing, and a batch run again after a stop adds nothing twice."""
+    from eventlens.sources import snapshots
+
+    day, out, publish = dt.timedelta(days=1), tmp_root + "/out", snapshots.publish
+    run = lambda: jobs.stream_dedupe(spark, jobs.read_landing_stream(spark, tmp_root + "/landing", 1), out, out + "/ck")
+
+    def published_but_not_reported(*args, **more):
+        publish(*args, **more)
+        raise RuntimeError("made-up stop after the batch was published")
+
+    land(tmp_root + "/landing", [("a", BASE, ["x", "y"]), ("b", BASE + 4 * day, ["x"]), ("c", BASE + 4 * day + day / 24, ["y", "x"])])
+    monkeypatch.setattr(snapshots, "publish", published_but_not_reported)
+    with pytest.raises(Exception, match="made-up stop"):
+        run()
+    monkeypatch.setattr(snapshots, "publish", publish)
+    run()
+    assert sorted((r.source_file, r.line) for r in jobs.deduped_lines(spark, out).collect()) == [("a", "x"), ("a", "y"), ("c", "x"), ("c", "y")]
+    days = snapshots.current(spark, out).tables["digests"]
+    assert sorted(days) == [f"date={(BASE + n * day).date()}" for n in (0, 4)]
