@@ -248,14 +248,16 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         yield from ((lang, b"\n".join(bodies)) for lang, bodies in held.items())
 
 
-def merge_runs(runs: DataFrame, min_count: int = 1) -> DataFrame:
-    """Counts of all runs added up by prefix, for phrases that reach ``min_count``.
+def merge_runs(runs: DataFrame, min_count: int = 1, longest: int = 2) -> DataFrame:
+    """Counts of all runs added up by prefix, for phrases of up to ``longest`` words that reach ``min_count``.
 
     The prefix is two words, so that phrases after a very common word are spread.
     """
-    parts = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-    total = F.sum("count").alias("count")
-    return parts.groupBy("lang", "prefix", "phrase").agg(total).where(F.col("count") >= min_count).drop("prefix")
+    keys = ["lang", "phrase"]
+    if longest > 2:
+        runs, keys = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)), ["lang", "prefix"]
+    merged = runs.repartition(*keys).groupBy(*dict.fromkeys([*keys, "phrase"])).agg(F.sum("count").alias("count"))
+    return merged.where(F.col("count") >= min_count).select("lang", "phrase", "count")
 
 
 def mine_collocations(
@@ -279,7 +281,7 @@ def mine_collocations(
     for part, lengths in ((1, (2,)), (2, tuple(range(3, max_words + 1)))):
         if lengths and lengths[0] <= max_words:
             known = frequent_parts(levels[-1], part)
-            levels.append(stored(merge_runs(count_runs(documents, lengths, part, known), min_count)))
+            levels.append(stored(merge_runs(count_runs(documents, lengths, part, known), min_count, lengths[-1])))
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.unionByName(level)
