@@ -33,7 +33,7 @@ NO_LANGUAGE = "und"
 #: Bits in the map of frequent parts (8 MB), and in each of its pages.
 MAP_BITS, PAGE_BITS = 1 << 26, 1 << 15
 #: Phrases that a task holds before it gives subtrees out; words it knows before it forgets them.
-MAX_PHRASES, MAX_WORDS = 2_000_000, 1 << 20
+MAX_PHRASES, MAX_WORDS = 1_000_000, 1 << 20
 #: Phrases in a hash container before it bursts.
 BURST = 4096
 #: Bytes of text counted at a time, except that a document is never divided; and words of it.
