@@ -149,6 +149,26 @@ def unreadable_ids(event_log: DataFrame, keep: list[str]) -> DataFrame:
     return parts.select(*keep, F.coalesce("text", source("line")).alias("raw_id"))
 
 
+def line_fields(event_log: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, ``field`` and ``type`` for each field of each line that is one JSON object.
+
+    Types are string, integer, decimal, boolean, null, object and array. An
+    integer has neither fraction nor exponent. Where the parsed number no longer
+    tells (``1e3``, integers beyond 64 bits), the line is read once more as text.
+    """
+    values = _line_values(event_log, "line", [*keep, "line"]).where(F.col(_VARIANT).isNotNull())
+    fields = values.select(*keep, "line", F.explode(F.try_variant_get(_VARIANT, "$", "map<string,variant>")).alias("field", "value"))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    # a decimal within 64 bits would have been read as an integer if written as one
+    unclear = (kind == "DOUBLE") | ((kind == "DECIMAL") & F.try_variant_get("value", "$", "long").isNull())
+    same_name = F.filter(F.map_entries(F.from_json("line", "map<string,string>")), lambda entry: entry["key"] == F.col("field"))
+    # as text, only numbers written as integers are digits alone; the last of repeated names counts
+    digits = F.try_element_at(same_name, F.lit(-1))["value"].rlike("^-?[0-9]+$")
+    names = {"STRING": "string", "BIGINT": "integer", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    plain = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])[kind]
+    return fields.select(*keep, "field", F.when(unclear & digits, "integer").otherwise(F.coalesce(plain, F.lit("decimal"))).alias("type"))
+
+
 def parse_event_log(event_log: DataFrame) -> DataFrame:
     """The timestamped log: one row per line that is a JSON object, any event type."""
     parsed = parse_lines(event_log, keep=["line_id"])

@@ -7,7 +7,7 @@ the user table, so a very active user adds at most one row per period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.metrics import pct_half_up
@@ -15,6 +15,7 @@ from eventlens.functions.periods import month_start, utc_date, week_start
 from eventlens.operators.activity import first_registration_times
 
 MS_PER_HOUR = 3_600_000
+MS_PER_DAY = 24 * MS_PER_HOUR
 
 
 def _timed(df: DataFrame) -> DataFrame:
@@ -88,24 +89,82 @@ def rolling_retention_weekly(registered: DataFrame, app_loaded: DataFrame) -> Da
     return counts.select("users", "returned", pct_half_up("returned", "users").alias("returned_pct"))
 
 
-def time_to_first_return(registered: DataFrame, app_loaded: DataFrame) -> DataFrame:
-    """Per registered user: first registration, first load strictly after it, and the gap in ms.
+def first_loads_after(first: DataFrame, app_loaded: DataFrame, load: Column | None = None) -> DataFrame:
+    """(initiator_id, first, load): each user's least ``load`` timed strictly after ``first``.
 
-    The join to each user's first registration is on the user id; loads at or
-    before it are dropped right after the join and the minimum is combined
-    map-side. All loads of one user are joined in one task.
+    ``load`` is the load's time or a struct that begins with it; users without a
+    later load are left out. Loads meet their user's ``first`` by user and date,
+    then one row for each date by user, so the loads of a very active user are
+    spread over tasks.
     """
-    first = first_registration_times(registered).withColumnRenamed("first", "registered_at")
-    loads = _timed(app_loaded).select("initiator_id", F.col("time").alias("t"))
-    later = loads.join(first, "initiator_id").where(F.col("t") > F.col("registered_at"))
-    first_return = later.groupBy("initiator_id").agg(F.min("t").alias("first_return_at"))
-    out = first.join(first_return, "initiator_id", "left")
-    return out.select(
+    load = F.struct("time") if load is None else load
+    loads = _timed(app_loaded).select("initiator_id", utc_date("time").alias("day"), load.alias("load"))
+    same_day = first.select("initiator_id", utc_date("first").alias("day"), F.col("first").alias("since"))
+    daily = (
+        loads.join(same_day, ["initiator_id", "day"], "left")
+        .where(F.col("since").isNull() | (F.col("load.time") > F.col("since")))
+        .groupBy("initiator_id", "day")
+        .agg(F.min("load").alias("load"))
+    )
+    later = daily.join(first, "initiator_id").where(F.col("load.time") > F.col("first"))
+    return later.groupBy("initiator_id", "first").agg(F.min("load").alias("load"))
+
+
+def time_to_first_return(registered: DataFrame, app_loaded: DataFrame) -> DataFrame:
+    """Per registered user: first registration, first load strictly after it, and the gap in ms."""
+    first = first_registration_times(registered)
+    returns = first_loads_after(first, app_loaded).select("initiator_id", F.col("load.time").alias("first_return_at"))
+    return first.join(returns, "initiator_id", "left").select(
         "initiator_id",
-        "registered_at",
+        F.col("first").alias("registered_at"),
         "first_return_at",
-        (F.unix_millis("first_return_at") - F.unix_millis("registered_at")).alias("ms_to_return"),
+        (F.unix_millis("first_return_at") - F.unix_millis("first")).alias("ms_to_return"),
+    )
+
+
+def return_time_curve(registered: DataFrame, app_loaded: DataFrame) -> DataFrame:
+    """Per full day since registration: users still observed, those returning then, and the share back by then.
+
+    Users who have not returned count only up to the last time in either table,
+    so recent registrations don't lower the share (a Kaplan-Meier estimate). Users
+    are counted by day first; only those few rows are accumulated.
+    """
+    day = lambda end: F.floor((F.unix_micros(end) - F.unix_micros("registered_at")) / F.lit(MS_PER_DAY * 1000)).cast("int")
+    last = registered.select("time").union(app_loaded.select("time")).agg(F.max("time")).scalar()
+    daily = time_to_first_return(registered, app_loaded).groupBy(day(F.coalesce("first_return_at", last)).alias("day")).agg(
+        F.count(F.lit(1)).alias("leaving"), F.count("first_return_at").alias("returned")
     )
+    days = daily.agg(F.max("day").alias("longest")).where("longest is not null").select(F.explode(F.sequence(F.lit(0), "longest")).alias("day"))
+    by_day = Window.orderBy("day")
+    curve = days.join(daily, "day", "left").na.fill(0).withColumn("at_risk", F.sum("leaving").over(by_day.rowsBetween(0, Window.unboundedFollowing)))
+    # a day on which all who are left return ends the product at 0, which has no logarithm
+    staying = F.sum(F.when(F.col("returned") < F.col("at_risk"), F.log1p(-F.col("returned") / F.col("at_risk")))).over(by_day)
+    over = F.max((F.col("returned") == F.col("at_risk")).cast("int")).over(by_day)
+    return curve.select("day", "at_risk", "returned", F.when(over == 1, 1.0).otherwise(1 - F.exp(staying)).alias("returned_share"))
+
+
+def _first_user_retention(users: DataFrame, group: str, app_loaded: DataFrame) -> DataFrame:
+    """Per value of ``group``: users (initiator_id, first, group), and those loading in the week after ``first``'s."""
+    due = users.select("initiator_id", group, F.date_add(week_start(utc_date("first")), 7).alias("start"))
+    flagged = due.join(load_periods(app_loaded, "week").withColumn("hit", F.lit(True)), ["initiator_id", "start"], "left")
+    counts = flagged.groupBy(group).agg(F.count(F.lit(1)).alias("users"), F.count("hit").alias("retained"))
+    return counts.select(group, "users", "retained", pct_half_up("retained", "users").alias("retention_pct"))
+
+
+def retention_by_registration_weekday(registered: DataFrame, app_loaded: DataFrame) -> DataFrame:
+    """Next-calendar-week retention per UTC weekday of the first registration, 1 for Monday."""
+    weekday = (F.weekday(utc_date("first")) + 1).alias("weekday")
+    return _first_user_retention(first_registration_times(registered).select("initiator_id", "first", weekday), "weekday", app_loaded)
+
+
+def retention_by_device_weekly(registered: DataFrame, app_loaded: DataFrame) -> DataFrame:
+    """Next-calendar-week retention per device type of the first load after registering.
+
+    Of several loads at that time the least known device type counts.
+    """
+    load = F.struct("time", F.col("device_type").isNull().alias("unknown"), "device_type")
+    users = first_loads_after(first_registration_times(registered), app_loaded, load)
+    return _first_user_retention(users.select("initiator_id", "first", "load.device_type"), "device_type", app_loaded)
 
 
 def _group_retention(regs: DataFrame, group: str, load_weeks: DataFrame) -> DataFrame:
@@ -158,17 +217,12 @@ def registrations_funnel_daily(registered: DataFrame, app_loaded: DataFrame, day
     ``loaded_same_day`` needs it on the registration's UTC date and
     ``loaded_within_7_days`` within seven times 24 hours.
     """
-    first = first_registration_times(registered)
-    loads = _timed(app_loaded).select("initiator_id", F.col("time").alias("t"))
-    after = loads.join(first, "initiator_id").where(
-        (F.col("t") > F.col("first")) & (F.unix_micros("t") - F.unix_micros("first") <= int(days) * 86_400_000_000)
-    )
-    per_user = after.groupBy("initiator_id").agg(
-        F.bool_or(utc_date("t") == utc_date("first")).alias("same_day"),
-    )
-    joined = first.join(per_user, "initiator_id", "left")
-    return joined.groupBy(utc_date("first").alias("date")).agg(
+    returns = time_to_first_return(registered, app_loaded)
+    registration_date = utc_date("registered_at")
+    soon = F.unix_micros("first_return_at") - F.unix_micros("registered_at") <= int(days) * MS_PER_DAY * 1000
+    # the first load after registering is on the same day, or within the days, if any is
+    return returns.groupBy(registration_date.alias("date")).agg(
         F.count(F.lit(1)).alias("users"),
-        F.count_if(F.coalesce("same_day", F.lit(False))).alias("loaded_same_day"),
-        F.count_if(F.col("same_day").isNotNull()).alias("loaded_within_7_days"),
+        F.count_if(soon & (utc_date("first_return_at") == registration_date)).alias("loaded_same_day"),
+        F.count_if(soon).alias("loaded_within_7_days"),
     )

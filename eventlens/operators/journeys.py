@@ -53,6 +53,64 @@ def user_sessions(event_log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
     )
 
 
+def event_transitions(event_log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Which action follows which within ``gap_ms``, and after which none does (null).
+
+    An event's successor is in its own stretch of twice the gap or early in the
+    next one, so each stretch of a user is a group of its own, with the events of
+    the next one's first half added as successors only.
+    """
+    gap = gap_ms * 1000
+    at = F.unix_micros("time")
+    stretch = F.floor(at / (2 * gap))
+    places = F.array(F.struct(stretch.alias("stretch"), F.lit(True).alias("own")), F.struct((stretch - 1).alias("stretch"), F.lit(False).alias("own")))
+    events = user_events(event_log).where("event is not null").select(
+        "initiator_id", "event", at.alias("at"), F.inline(F.when(at - stretch * 2 * gap <= gap, places).otherwise(F.slice(places, 1, 1)))
+    )
+    following = F.lead(F.struct("at", "event")).over(Window.partitionBy("initiator_id", "stretch").orderBy("at", "event"))
+    pairs = events.withColumn("next", following).where("own").select(
+        "initiator_id", "event", F.when(F.col("next.at") - F.col("at") <= gap, F.col("next.event")).alias("next_event")
+    )
+    per_user = pairs.groupBy("event", "next_event", "initiator_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_user.groupBy("event", "next_event").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("users"))
+    total = F.sum("transitions").over(Window.partitionBy("event"))
+    return counts.withColumn("total", total).select("event", "next_event", "transitions", "users", pct_half_up("transitions", "total").alias("share_pct"))
+
+
+def fill_missing_devices(lines: DataFrame, app_loaded: DataFrame) -> DataFrame:
+    """Give ``lines`` (parsed log lines) without a device type the one that their user last reported.
+
+    Reports are lines and app loads with a user, a time and a device type; of
+    several at one time the least type counts. Each date of a user is filled by
+    itself, then from the last report of the user's earlier dates, so a very active
+    user is spread over tasks. ``lines`` are read twice: pass stored ones.
+    """
+    known = F.col("initiator_id").isNotNull() & F.col("time").isNotNull()
+    columns = ["line_id", "event", "initiator_id", "time", "device_type"]
+    loads = app_loaded.where(known & F.col("device_type").isNotNull()).select("initiator_id", "time", "device_type").distinct()
+    rows = lines.select(*columns).unionByName(loads, allowMissingColumns=True).withColumn(
+        # lines that nothing can fill are dealt out evenly
+        "day", F.when(known, F.unix_date(utc_date("time"))).otherwise(F.hash("line_id"))
+    )
+    report = F.when(known & F.col("device_type").isNotNull(), F.struct("time", "device_type"))
+
+    last = rows.where(report.isNotNull()).groupBy("initiator_id", "day", "time").agg(F.min("device_type").alias("device_type"))
+    last = last.groupBy("initiator_id", "day").agg(F.max(F.struct("time", "device_type")).alias("last"))
+    # each date's last report serves the user's dates up to the next one with a report, that one included
+    asked = rows.where(known & F.col("device_type").isNull()).select("initiator_id", "day").distinct()
+    days = asked.join(last, ["initiator_id", "day"], "full")
+    earlier = F.last("last", ignorenulls=True).over(Window.partitionBy("initiator_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    carried = days.select("initiator_id", "day", earlier.alias("earlier")).where("earlier is not null")
+
+    least = F.min(report).over(Window.partitionBy("initiator_id", "day", "time"))
+    so_far = Window.partitionBy("initiator_id", "day").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.withColumn("least", least).withColumn("found", F.last("least", ignorenulls=True).over(so_far)).where("line_id is not null")
+    filled = within.join(carried, ["initiator_id", "day"], "left").withColumn(
+        "used", F.when(known & F.col("device_type").isNull(), F.coalesce("found", "earlier"))
+    )
+    return filled.select(*columns[:-1], F.coalesce("device_type", "used.device_type").alias("device_type"), F.col("used.time").alias("reported_at"))
+
+
 def weekly_user_growth(app_loaded: DataFrame) -> DataFrame:
     """Per calendar week: active users, those new, kept or back after a pause, and those who left.
 

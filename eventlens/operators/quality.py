@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.parsing import parse_lines, unreadable_ids
+from eventlens.functions.parsing import line_fields, parse_lines, unreadable_ids
 from eventlens.functions.periods import this_month_key, this_week_key, next_month_key, next_week_key, utc_date
 from eventlens.operators.activity import first_registration_times
 from eventlens.sources.schemas import EVENT_ATTRIBUTE
@@ -233,3 +233,10 @@ def unreadable_user_ids(event_log: DataFrame) -> DataFrame:
     return unreadable_ids(event_log, keep=["arrived_at"]).groupBy("raw_id").agg(
         F.count(F.lit(1)).alias("lines"), F.min(arrived).alias("first_arrived_at"), F.max(arrived).alias("last_arrived_at")
     )
+
+
+def log_field_profile(event_log: DataFrame) -> DataFrame:
+    """Per field that clients send and type of its value: lines, and their first and last arrival."""
+    return line_fields(event_log, ["arrived_at"]).groupBy("field", "type").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("arrived_at").alias("first_arrived_at"), F.max("arrived_at").alias("last_arrived_at")
+    )

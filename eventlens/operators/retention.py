@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.metrics import pct_half_up
@@ -106,6 +106,31 @@ def retention_counts(registered: DataFrame, app_loaded: DataFrame, periods=ALL_P
     )
 
 
+def retention_weekly_history(registered: DataFrame, app_loaded: DataFrame) -> DataFrame:
+    """The weekly metric as of the end of each calendar week, from the first to the last with a timed event.
+
+    A user enters ``total`` in the week of their first event and ``target`` in the
+    first week with a load right after a registration's week; both then stay.
+    Users are counted by these weeks once, and the few sums are accumulated.
+    """
+    timed = _keyed(registered, app_loaded, ["week"]).where(F.col("key").isNotNull())
+    own_week = F.col("key") - F.when(F.col("is_reg"), 7).otherwise(0)
+    per_key = timed.groupBy("initiator_id", "key").agg(
+        F.bool_or("is_reg").alias("r"), F.bool_or(~F.col("is_reg")).alias("l"), F.min(own_week).alias("since"), F.max(own_week).alias("until")
+    )
+    users = per_key.groupBy("initiator_id").agg(
+        F.min("since").alias("since"), F.max("until").alias("until"), F.min(F.when(F.col("r") & F.col("l"), F.col("key"))).alias("hit")
+    )
+    steps = F.array(F.struct(F.col("since").alias("week"), F.lit(1).alias("t"), F.lit(0).alias("h")), F.struct(F.col("hit").alias("week"), F.lit(0).alias("t"), F.lit(1).alias("h")), F.struct(F.col("until").alias("week"), F.lit(0).alias("t"), F.lit(0).alias("h")))
+    gains = users.select(F.inline(steps)).where("week is not null").groupBy("week").agg(F.sum("t").alias("t"), F.sum("h").alias("h"))
+    ends = gains.agg(F.min("week").alias("a"), F.max("week").alias("b")).where("a is not null")
+    weeks = ends.select(F.explode(F.sequence("a", "b", F.lit(7))).alias("week")).join(gains, "week", "left").na.fill(0)
+    so_far = Window.orderBy("week")  # one row a week
+    return weeks.select(
+        F.date_from_unix_date("week").alias("week_start"), F.sum("h").over(so_far).alias("target"), F.sum("t").over(so_far).alias("total")
+    ).withColumn("metric_pct", pct_half_up("target", "total"))
+
+
 def retention(registered: DataFrame, app_loaded: DataFrame, period: str = "week", keys: str = "calendar") -> DataFrame:
     """Retention for one period: a row of period, target, total, metric_pct.
 

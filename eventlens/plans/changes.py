@@ -7,6 +7,7 @@ safe. Read the tables with :func:`read_tables`.
 * :func:`ingest_incremental_files` - append landing files, each exactly once;
 * :func:`recover_rejected_events` - add events that the strict ingest lost;
 * :func:`erase_users` - remove all rows and raw lines of listed users;
+* :func:`withdraw_landing_files` - take back exactly the rows that faulty files brought;
 * :func:`compact_tables` - merge each date's small files.
 """
 
@@ -27,7 +28,7 @@ from eventlens.sources.schemas import EVENT_ATTRIBUTE, conform_event_table, tabl
 from eventlens.sources.tables import combine_tables
 
 SCHEMAS = {event: table_schema(event) for event in EVENT_ATTRIBUTE}
-LANDED, RECOVERED, RAW_LOG = "landing_files", "recovered_events", "event_log"
+LANDED, WITHDRAWN, RECOVERED, RAW_LOG = "landing_files", "withdrawn_files", "recovered_events", "event_log"
 TARGET_BYTES = 128 << 20
 
 
@@ -144,6 +145,40 @@ def erase_users(spark: SparkSession, root: str, users: DataFrame) -> dict[str, i
     return lost
 
 
+def withdraw_landing_files(spark: SparkSession, root: str, event_log: DataFrame, prefix: str) -> int:
+    """Remove what the landing files whose ``source_file`` starts with ``prefix`` brought in; how many files.
+
+    A row that these files brought k times goes k times: equal rows of other
+    files stay. Only dates with such rows are written again, in one step with the
+    record of the files, so repeating the job removes nothing more. Where files
+    are ingested one after another, those not yet ingested are left out.
+    """
+    snapshot, key = snapshots.adopt(spark, root, SCHEMAS), snapshots.new_key("withdrawn")
+    files = event_log.where(F.col("source_file").startswith(prefix)).select("source_file").distinct()
+    for name, how in ((LANDED, "left_semi"), (WITHDRAWN, "left_anti")):
+        if name in snapshot.tables:
+            files = files.join(snapshots.read(spark, root, name, snapshot), "source_file", how)
+    record = snapshots.write_parts(files.coalesce(1), root, WITHDRAWN, key)
+    files = snapshots.read(spark, root, WITHDRAWN, snapshots.Snapshot(0, {WITHDRAWN: record}, _schemas(**{WITHDRAWN: files})))
+    count = files.count()
+    if not count:
+        return 0
+    changed = {WITHDRAWN: snapshots.added(snapshot, WITHDRAWN, record)}
+    lines = event_log.where(F.col("source_file").startswith(prefix)).join(files, "source_file", "left_semi")
+    rows = stored_event_rows(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for event, part in tables_from_rows(rows).items():
+            brought = conform_event_table(part, event)
+            touched = [snapshots.part_name(row.date) for row in brought.select("date").distinct().collect()]
+            if touched:
+                left = snapshots.read(spark, root, event, snapshot, touched).exceptAll(brought)
+                changed[event] = {day: [] for day in touched} | snapshots.write_parts(left, root, event, key)
+        snapshots.publish(spark, root, snapshot, changed, _schemas(**{WITHDRAWN: files}), {"withdrawn": count})
+    finally:
+        rows.unpersist()
+    return count
+
+
 def compact_tables(spark: SparkSession, root: str, target_bytes: int = TARGET_BYTES) -> dict[str, int]:
     """Merge the files of each date towards ``target_bytes``; how many dates of each table were written again.
 
@@ -204,3 +239,13 @@ def recover_rejected_events_job(spark: SparkSession, folder: str) -> DataFrame:
     root, log = fresh_dir(spark, "recovered"), event_log(spark, folder)
     ingest_event_log(spark, log, root, new_database_name("recovered"))
     return recover_rejected_events(spark, root, log).drop("stored_without_time")
+
+
+def withdraw_landing_files_job(spark: SparkSession, folder: str, prefix: str = "/landing/client-events/2024-12-24/") -> DataFrame:
+    """Ingest the log, then take back the files under ``prefix``; both tables read back."""
+    from eventlens.plans.ingest import ingest_event_log, new_database_name
+
+    root, log = fresh_dir(spark, "withdrawn"), event_log(spark, folder)
+    ingest_event_log(spark, log, root, new_database_name("withdrawn"))
+    withdraw_landing_files(spark, root, log, prefix)
+    return read_tables(spark, root)

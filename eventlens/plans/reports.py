@@ -274,3 +274,38 @@ def predict_next_week_return(spark: SparkSession, folder: str) -> DataFrame:
 def unreadable_user_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Raw user ids that cannot be read as a number."""
     return quality.unreadable_user_ids(event_log(spark, folder))
+
+
+def event_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which action follows which within a visit, and where visits end."""
+    return journeys.event_transitions(event_log(spark, folder))
+
+
+def fill_missing_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable log line with its device type, or else the one its user last reported."""
+    path = fresh_dir(spark, "parsed-lines")
+    _parse_event_log(event_log(spark, folder)).select("line_id", "event", "initiator_id", "time", "device_type").write.parquet(path)
+    return journeys.fill_missing_devices(spark.read.parquet(path), app_loaded(spark, folder))
+
+
+def log_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that clients really send, by type, with their first and last arrival."""
+    return quality.log_field_profile(event_log(spark, folder))
+
+
+def retention_weekly_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly retention metric as of the end of every past week."""
+    return retention.retention_weekly_history(*_both(spark, folder))
+
+
+def retention_by_device_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.retention_by_device_weekly(*_both(spark, folder))
+
+
+def retention_by_registration_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.retention_by_registration_weekday(*_both(spark, folder))
+
+
+def return_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of new users who return within each number of days, recent users weighed fairly."""
+    return cohorts.return_time_curve(*_both(spark, folder))

@@ -124,6 +124,28 @@ def test_erasure_touches_only_dates_of_listed_users(spark, tmp_root, monkeypatch
     assert set(snapshots.superseded_folders(spark, tmp_root)) == folders(base) - folders(now) != set()
 
 
+def test_withdrawal_takes_back_each_row_as_often_as_the_files_brought_it(spark, tmp_root, monkeypatch):
+    before = strict_rows(spark, tmp_root, log(spark))
+    others = strict_rows(spark, tmp_root + "-others", log(spark).where("source_file <> 'f1'"))
+    base = snapshots.adopt(spark, tmp_root, changes.SCHEMAS)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(snapshots, "publish", stop)
+        changes.withdraw_landing_files(spark, tmp_root, log(spark), "f1")
+    assert table_rows(changes.read_tables(spark, tmp_root)) == before
+    assert changes.withdraw_landing_files(spark, tmp_root, log(spark), "f1") == 1
+    assert table_rows(changes.read_tables(spark, tmp_root)) == others != before
+    now = snapshots.current(spark, tmp_root)
+    assert now.tables["registered"]["date=2024-12-01"] == base.tables["registered"]["date=2024-12-01"]
+    assert changes.withdraw_landing_files(spark, tmp_root, log(spark), "f1") == 0 and snapshots.current(spark, tmp_root) == now
+
+
+def test_withdrawal_leaves_files_that_were_not_ingested_yet(spark, tmp_root):
+    changes.ingest_incremental_files(spark, log(spark), tmp_root, files_per_batch=1, max_batches=1)
+    before = table_rows(changes.read_tables(spark, tmp_root))
+    assert changes.withdraw_landing_files(spark, tmp_root, log(spark), "f1") == 0
+    assert table_rows(changes.read_tables(spark, tmp_root)) == before
+
+
 def files_by_date(spark, root, event):
     rows = snapshots.current(spark, root).tables[event]
     return {day: sum(name.endswith(".parquet") for folder in folders for name in os.listdir(f"{root}/{folder}")) for day, folders in rows.items()}

@@ -83,3 +83,35 @@ def test_prediction_without_history(spark, tables):
     assert predict_next_week_return(*(table.limit(0) for table in tables)).collect() == []
     fresh = [table.where(F.col("time") >= "2024-07-01") for table in tables]
     assert all(0 <= row.probability <= 1 for row in predict_next_week_return(*fresh).collect())
+
+
+def test_transitions_cross_stretches_and_end_after_half_an_hour(spark):
+    # made-up visits: successors in the next hour, exactly half an hour later, a moment too late, and at the same time
+    lines = [event(40, name="a"), event(69, name="b"), event(99, name="c"), event(129.001, name="a"), event(129.001, name="d"), event(41, user=2, name="a")]
+    found = {(r.event, r.next_event): (r.transitions, r.users, r.share_pct) for r in journeys.event_transitions(log(spark, lines)).collect()}
+    assert found == {("a", "b"): (1, 1, 33.33), ("a", "d"): (1, 1, 33.33), ("a", None): (1, 1, 33.33), ("b", "c"): (1, 1, 100.0), ("c", None): (1, 1, 100.0), ("d", None): (1, 1, 100.0)}
+
+
+def test_field_types_are_those_written(spark):
+    # made-up values in every form that JSON has
+    line = '{"i":-3,"big":99999999999999999999,"f":5.0,"e":1e3,"huge":1e30,"s":"1","n":null,"b":true,"o":{"x":1},"l":[1],"k\\u00e9":1,"r":2,"r":1e2," i":0}'
+    found = {row.field: row.type for row in quality.log_field_profile(log(spark, [line, "[1]", "", "{}"])).collect()}
+    assert found == {
+        "i": "integer", "big": "integer", "f": "decimal", "e": "decimal", "huge": "decimal", "s": "string", "n": "null", "b": "boolean",
+        "o": "object", "l": "array", "ké": "integer", "r": "decimal", " i": "integer",
+    }
+
+
+def test_field_profile_equals_counting_with_a_json_reader(spark, odd):
+    kinds = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array", int: "integer", float: "decimal"}
+    want = {}
+    for row in reports.event_log(spark, odd).collect():
+        try:
+            value = json.loads(row.line)
+        except ValueError:
+            continue
+        for field, item in value.items() if isinstance(value, dict) else ():
+            lines, first, last = want.get((field, kinds[type(item)]), (0, row.arrived_at, row.arrived_at))
+            want[field, kinds[type(item)]] = (lines + 1, min(first, row.arrived_at), max(last, row.arrived_at))
+    found = {(r.field, r.type): (r.lines, r.first_arrived_at, r.last_arrived_at) for r in reports.log_field_profile(spark, odd).collect()}
+    assert found == want
