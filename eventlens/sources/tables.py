@@ -23,6 +23,16 @@ from eventlens.sources.schemas import (
 
 DEFAULT_PARTITIONS = 200
 MAX_PARTITIONS = 1000
+BACKLOG_BATCHES = 12
+
+
+def batch_size(least: int, waiting: int) -> int:
+    """How many landing files a batch takes: ``least``, or more when very many are waiting.
+
+    Each batch has a fixed cost (planning, listing, a file for each date), so a
+    backlog is taken in at most ``BACKLOG_BATCHES`` batches, however small its files are.
+    """
+    return max(least, -(-waiting // BACKLOG_BATCHES))
 
 
 def check_partitions(num_partitions) -> int:

@@ -19,19 +19,24 @@ from eventlens.operators.quality import bad_log_lines
 from eventlens.operators.retention import period_key
 from eventlens.functions.periods import utc_date
 from eventlens.sources import snapshots
-from eventlens.sources.commit import publish_batch, stage_batch, stream_batch_key
+from eventlens.sources.commit import _Fs, publish_batch, stage_batch, stream_batch_key
 from eventlens.sources.schemas import EVENT_ATTRIBUTE, EVENT_LOG_SCHEMA, conform_event_table
-from eventlens.sources.tables import path_exists, register_table, table_path
+from eventlens.sources.tables import batch_size, path_exists, register_table, table_path
 
 EVENTS = tuple(EVENT_ATTRIBUTE)
 DEDUPE_MEMORY = dt.timedelta(days=4)
 
 
 def read_landing_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream landing files of event_log rows, oldest file first, with the fixed schema."""
+    """Stream landing files of event_log rows, oldest file first, with the fixed schema.
+
+    A micro-batch takes ``files_per_trigger`` files, or more where very many lie
+    in the folder (see :func:`~eventlens.sources.tables.batch_size`).
+    """
+    landed = len(_Fs(spark, landing).children(landing))
     return (
         spark.readStream.schema(EVENT_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFilesPerTrigger", batch_size(files_per_trigger, landed))
         .option("latestFirst", "false")
         .parquet(landing)
     )
@@ -224,25 +229,28 @@ def stream_watermarked_loads(
         parsed = parse_lines(batch, keep=["line_id", "source_file", "arrived_at"])
         loads = parsed.where(
             F.col("is_object") & (F.col("event") == "app_loaded") & F.col("initiator_id").isNotNull() & F.col("time").isNotNull()
-        )
-        # Watermark per file: the batch's files are few (bounded by the trigger size),
-        # so their arrival order and maxima are resolved on the driver.
-        files = batch.groupBy("source_file").agg(F.max("arrived_at").alias("arrived")).join(
-            loads.groupBy("source_file").agg(F.max("time").alias("file_max")), "source_file", "left"
-        )
-        marks = []
-        for f in sorted(files.collect(), key=lambda r: (r.arrived, r.source_file)):
-            marks.append((f.source_file, None if high is None else high - delay))
-            if f.file_max is not None:
-                high = f.file_max if high is None else max(high, f.file_max)
-        wm = spark.createDataFrame(marks, "source_file string, watermark timestamp")
-        late = F.coalesce(F.col("time") <= F.col("watermark"), F.lit(False))
-        rows = loads.join(F.broadcast(wm), "source_file", "left").select(
-            "line_id", "source_file", "arrived_at", "initiator_id", "time",
-            F.when(late, "late").otherwise("kept").alias("status"), "date",
-        )
-        record = spark.createDataFrame([(own, batch_id, high)], record_schema)
-        stage_batch(spark, base, key, {"loads": rows, "max_time": record}, [])
+        ).select("line_id", "source_file", "arrived_at", "initiator_id", "time", "date").persist()
+        try:
+            # Watermark per file: the files are metadata, one row each,
+            # so their arrival order and maxima are resolved on the driver.
+            files = batch.groupBy("source_file").agg(F.max("arrived_at").alias("arrived")).join(
+                loads.groupBy("source_file").agg(F.max("time").alias("file_max")), "source_file", "left"
+            )
+            marks = []
+            for f in sorted(files.collect(), key=lambda r: (r.arrived, r.source_file)):
+                marks.append((f.source_file, None if high is None else high - delay))
+                if f.file_max is not None:
+                    high = f.file_max if high is None else max(high, f.file_max)
+            wm = spark.createDataFrame(marks, "source_file string, watermark timestamp")
+            late = F.coalesce(F.col("time") <= F.col("watermark"), F.lit(False))
+            rows = loads.join(F.broadcast(wm), "source_file", "left").select(
+                "line_id", "source_file", "arrived_at", "initiator_id", "time",
+                F.when(late, "late").otherwise("kept").alias("status"), "date",
+            )
+            record = spark.createDataFrame([(own, batch_id, high)], record_schema)
+            stage_batch(spark, base, key, {"loads": rows, "max_time": record}, [])
+        finally:
+            loads.unpersist()
         publish_batch(spark, base, key)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -125,6 +125,14 @@ def test_dedupe_remembers_lines_over_a_restart(spark, tmp_root):
     assert sorted(r.line for r in jobs.deduped_lines(spark, out).collect()) == ["x", "y"]
 
 
+def test_a_backlog_of_many_small_files_takes_few_batches(spark, tmp_root):
+    land(tmp_root + "/landing", [(f"{n:02d}", BASE, [str(n)]) for n in range(30)])
+    out = tmp_root + "/out"
+    query = jobs.stream_dedupe(spark, jobs.read_landing_stream(spark, tmp_root + "/landing", 1), out, out + "/ck")
+    assert 1 < query.lastProgress["batchId"] + 1 <= 12
+    assert jobs.deduped_lines(spark, out).count() == 30
+
+
 def test_a_second_stream_into_the_same_tables_adds_its_rows(spark, tmp_root):
     for rank in (1, 2):
         land(f"{tmp_root}/landing{rank}", [("a", BASE, [reg(BASE, rank)])])
