@@ -34,6 +34,7 @@ from eventlens.session import fresh_dir
 from eventlens.sources.schemas import EVENT_ATTRIBUTE, conform_event_table
 from eventlens.sources.tables import (
     DEFAULT_PARTITIONS,
+    batch_size,
     check_partitions,
     cluster_by_date,
     combine_tables,
@@ -62,6 +63,26 @@ def parsed_once(event_log: DataFrame, line_col: str = "line"):
         rows.unpersist()
 
 
+@contextmanager
+def parsed_batches(event_log: DataFrame, files: list[str], files_per_batch: int, max_batches: int | None = None):
+    """Landing files in batches, in the given order: each batch's files and its rows of both tables.
+
+    Lines are read and parsed once for all batches and kept with their batch's
+    number. A batch takes ``files_per_batch`` files, or more of a long backlog
+    (see :func:`~eventlens.sources.tables.batch_size`).
+    """
+    size = batch_size(files_per_batch, len(files))
+    batches = [files[start : start + size] for start in range(0, len(files), size)][:max_batches]
+    numbers = [(name, number) for number, batch in enumerate(batches) for name in batch]
+    places = event_log.sparkSession.createDataFrame(numbers, "source_file string, batch int")
+    lines = event_log.join(F.broadcast(places), "source_file")
+    rows = stored_event_rows(lines, keep=("batch",)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield [(batch, tables_from_rows(rows.where(F.col("batch") == number))) for number, batch in enumerate(batches)]
+    finally:
+        rows.unpersist()
+
+
 def ensure_database(spark: SparkSession, database: str, root: str) -> str:
     """Create catalog database ``database`` (stored under ``root``) if absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/_catalog'")

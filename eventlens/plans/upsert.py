@@ -5,9 +5,10 @@ first_load, last_load and active_days (distinct load dates). Counts, minima
 and maxima merge directly; distinct load dates need the (user, date) pairs, so
 a companion table of those pairs is kept beside the summary.
 
-Each upsert writes a complete new version of both tables under ``root`` and
-then appends one row to the version record ``<root>/_versions``; readers use
-the newest recorded version. A batch that fails before its record is written
+Each upsert writes a complete new version of the summary and the pairs that it
+adds under ``root``, then appends one row to the version record
+``<root>/_versions``; readers use the newest recorded version, and the pairs of
+all recorded ones. A batch that fails before its record is written
 leaves the table exactly as it was, and a user's row is replaced, never
 doubled.
 """
@@ -52,10 +53,15 @@ def read_summary(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{root.rstrip('/')}/summary/{name}")
 
 
-def _read_days(spark: SparkSession, root: str, name: str | None) -> DataFrame:
-    if name is None:
-        return spark.createDataFrame([], DAYS_SCHEMA)
-    return spark.read.schema(DAYS_SCHEMA).parquet(f"{root.rstrip('/')}/user_days/{name}")
+def _new_days(spark: SparkSession, root: str, batch_days: DataFrame) -> DataFrame:
+    """The batch's (user, date) pairs that no recorded version holds; only the batch's dates are compared."""
+    pairs, path = batch_days.distinct(), _versions_path(root)
+    if not path_exists(spark, path):
+        return pairs
+    folders = [f"{root.rstrip('/')}/user_days/{row.name}" for row in spark.read.schema(VERSIONS_SCHEMA).parquet(path).collect()]
+    known = spark.read.schema(DAYS_SCHEMA).parquet(*folders)
+    known = known.join(F.broadcast(batch_days.select("date").distinct()), "date", "left_semi")
+    return pairs.join(known, ["initiator_id", "date"], "left_anti")
 
 
 def batch_profile(registered: DataFrame, app_loaded: DataFrame) -> DataFrame:
@@ -80,11 +86,9 @@ def upsert_user_summary(spark: SparkSession, root: str, registered: DataFrame, a
     New users are inserted, existing users updated, in a new version of the
     table; the whole batch becomes visible at once when its version is recorded.
     """
-    seq, name = current_version(spark, root)
+    seq, _ = current_version(spark, root)
     summary = read_summary(spark, root)
-    days = _read_days(spark, root, name)
     batch_days = app_loaded.where(F.col("initiator_id").isNotNull() & F.col("date").isNotNull()).select("initiator_id", "date")
-    new_days = days.unionByName(batch_days).distinct()
     profile = batch_profile(registered, app_loaded)
     merged = summary.alias("s").join(profile.alias("b"), "initiator_id", "full_outer").select(
         "initiator_id",
@@ -93,15 +97,16 @@ def upsert_user_summary(spark: SparkSession, root: str, registered: DataFrame, a
         (F.coalesce("s.loads", F.lit(0)) + F.coalesce("b.loads", F.lit(0))).alias("loads"),
         F.least("s.first_load", "b.first_load").alias("first_load"),
         F.greatest("s.last_load", "b.last_load").alias("last_load"),
+        F.coalesce("s.active_days", F.lit(0)).alias("former_days"),
     )
     version = f"{seq + 1:010d}-{uuid.uuid4().hex[:8]}"
     base = root.rstrip("/")
     days_path = f"{base}/user_days/{version}"
-    new_days.write.mode("errorifexists").parquet(days_path)
+    _new_days(spark, root, batch_days).write.mode("errorifexists").parquet(days_path)
     stored_days = spark.read.schema(DAYS_SCHEMA).parquet(days_path)
-    active = stored_days.groupBy("initiator_id").agg(F.count(F.lit(1)).alias("active_days"))
+    active = stored_days.groupBy("initiator_id").agg(F.count(F.lit(1)).alias("new_days"))
     out = merged.join(active, "initiator_id", "left").select(
-        *SUMMARY_COLUMNS[:-1], F.coalesce("active_days", F.lit(0)).cast("bigint").alias("active_days")
+        *SUMMARY_COLUMNS[:-1], (F.col("former_days") + F.coalesce("new_days", F.lit(0))).alias("active_days")
     )
     if num_partitions:
         out = out.repartition(num_partitions, "initiator_id")
@@ -113,7 +118,7 @@ def upsert_user_summary(spark: SparkSession, root: str, registered: DataFrame, a
 
 def upsert_user_summary_job(spark: SparkSession, folder: str, files_per_batch: int = 40) -> DataFrame:
     """Build the summary from the stored tables, then upsert the raw log's rows file batch by file batch."""
-    from eventlens.plans.ingest import parsed_once
+    from eventlens.plans.ingest import parsed_batches
     from eventlens.plans.reports import app_loaded, event_log, registered
 
     root = fresh_dir(spark, "summary")
@@ -121,8 +126,7 @@ def upsert_user_summary_job(spark: SparkSession, folder: str, files_per_batch: i
     log = event_log(spark, folder)
     # The file list is metadata (one row per landing file).
     files = [r.source_file for r in log.groupBy("source_file").agg(F.max("arrived_at").alias("a")).orderBy("a", "source_file").collect()]
-    for start in range(0, len(files), files_per_batch):
-        chunk = log.where(F.col("source_file").isin(files[start : start + files_per_batch]))
-        with parsed_once(chunk) as tables:
+    with parsed_batches(log, files, files_per_batch) as batches:
+        for _, tables in batches:
             upsert_user_summary(spark, root, tables["registered"], tables["app_loaded"])
     return read_summary(spark, root)

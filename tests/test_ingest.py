@@ -125,6 +125,17 @@ def test_upsert_updates_in_place_and_failed_batch_changes_nothing(spark, tmp_roo
     assert sorted(map(tuple, upsert.read_summary(spark, tmp_root).collect()), key=str) == before
 
 
+def test_upsert_stores_only_new_load_dates(spark, tmp_root):
+    from eventlens.operators.events import split_events
+
+    t = split_events(log_frame(spark, LINES))
+    for _ in range(2):
+        upsert.upsert_user_summary(spark, tmp_root, t["registered"], t["app_loaded"])
+    days = t["app_loaded"].where("initiator_id is not null and date is not null").select("initiator_id", "date").distinct().count()
+    assert spark.read.parquet(f"{tmp_root}/user_days/*").count() == days > 0
+    assert upsert.read_summary(spark, tmp_root).agg(F.sum("active_days")).first()[0] == days
+
+
 def test_bucketed_tables_are_bucketed(spark, tmp_root):
     db = ingest.new_database_name("t")
     ingest.write_sorted_bucketed_tables(spark, log_frame(spark, LINES), tmp_root, db, buckets=4)
