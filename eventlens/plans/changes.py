@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.parsing import parse_lines
 from eventlens.functions.periods import utc_date
 from eventlens.operators.events import rejected_events, stored_event_rows, tables_from_rows
+from eventlens.plans.ingest import parsed_batches
 from eventlens.plans.reports import event_log
 from eventlens.session import fresh_dir
 from eventlens.sources import snapshots
@@ -47,8 +48,9 @@ def ingest_incremental_files(spark: SparkSession, event_log: DataFrame, root: st
 
     A batch of files is published with its rows of both tables and the names of
     its files, so a file is in both tables or in neither. Files of earlier runs
-    are skipped. Lines are read and parsed once for all batches. ``max_batches``
-    stops early (the next run goes on). Returns the number of batches.
+    are skipped. Lines are read and parsed once for all batches. A long backlog is
+    taken in larger batches than ``files_per_batch``. ``max_batches`` stops early
+    (the next run goes on). Returns the number of batches.
     """
     if files_per_batch < 1:
         raise ValueError("files_per_batch must be at least 1")
@@ -58,21 +60,16 @@ def ingest_incremental_files(spark: SparkSession, event_log: DataFrame, root: st
         files = files.join(snapshots.read(spark, root, LANDED, snapshot), "source_file", "left_anti")
     # The names are metadata: one row for each landing file that is still to do.
     order = [row.source_file for row in files.orderBy("arrived_at", "source_file").select("source_file").collect()]
-    batches = [order[start : start + files_per_batch] for start in range(0, len(order), files_per_batch)][:max_batches]
-    pending = event_log.join(files.select("source_file"), "source_file", "left_semi") if snapshot.version else event_log
-    rows = stored_event_rows(pending, keep=("source_file",)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for batch in batches:
+    with parsed_batches(event_log, order, files_per_batch, max_batches) as batches:
+        for batch, tables in batches:
             key = snapshots.new_key("landed")
             changed = {
                 event: snapshots.added(snapshot, event, snapshots.write_parts(conform_event_table(part, event), root, event, key))
-                for event, part in tables_from_rows(rows.where(F.col("source_file").isin(batch))).items()
+                for event, part in tables.items()
             }
             names = spark.createDataFrame([(name,) for name in batch], "source_file string").coalesce(1)
             changed[LANDED] = snapshots.added(snapshot, LANDED, snapshots.write_parts(names, root, LANDED, key))
             snapshot = snapshots.publish(spark, root, snapshot, changed, _schemas(**{LANDED: names}), {"landed": len(batch)})
-    finally:
-        rows.unpersist()
     return len(batches)
 
 

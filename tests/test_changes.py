@@ -71,6 +71,12 @@ def test_landing_files_are_in_both_tables_or_in_neither(spark, tmp_root, monkeyp
     assert sorted(row.source_file for row in snapshots.read(spark, tmp_root, changes.LANDED).collect()) == ["f0", "f1", "f2", "f3"]
 
 
+def test_a_backlog_of_many_landing_files_takes_few_batches(spark, tmp_root):
+    many = log(spark, LINES * 3, files=30)
+    assert 1 < changes.ingest_incremental_files(spark, many, tmp_root, files_per_batch=1) <= 12
+    assert table_rows(changes.read_tables(spark, tmp_root)) == strict_rows(spark, tmp_root + "-whole", many)
+
+
 def test_two_jobs_cannot_publish_the_same_snapshot(spark, tmp_root):
     changes.ingest_incremental_files(spark, log(spark), tmp_root)
     base = snapshots.current(spark, tmp_root)
