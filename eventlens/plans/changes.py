@@ -31,6 +31,7 @@ from eventlens.sources.tables import combine_tables
 SCHEMAS = {event: table_schema(event) for event in EVENT_ATTRIBUTE}
 LANDED, WITHDRAWN, RECOVERED, RAW_LOG = "landing_files", "withdrawn_files", "recovered_events", "event_log"
 TARGET_BYTES = 128 << 20
+SHORT_LIST = 1_000_000
 
 
 def read_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -125,18 +126,25 @@ def erase_users(spark: SparkSession, root: str, users: DataFrame) -> dict[str, i
     lists are deleted.
     """
     snapshot, key = snapshots.adopt(spark, root, SCHEMAS), snapshots.new_key("erased")
-    listed = users.select(F.col("initiator_id").cast("long").alias("initiator_id")).where("initiator_id is not null").distinct()
+    listed = users.select(F.col("initiator_id").cast("long").alias("initiator_id")).where("initiator_id is not null").distinct().persist()
     changed, lost = {}, {}
-    for name in snapshot.tables:
-        rows = snapshots.read(spark, root, name, snapshot)
-        if not {"initiator_id", "line"} & set(rows.columns):
-            continue
-        hit = _with_users(rows).join(listed, "initiator_id", "left_semi").groupBy("row.date").count().collect()
-        lost[name] = sum(row["count"] for row in hit)
-        touched = [snapshots.part_name(row.date) for row in hit]
-        if touched:
-            left = _with_users(snapshots.read(spark, root, name, snapshot, touched)).join(listed, "initiator_id", "left_anti")
-            changed[name] = {part: [] for part in touched} | snapshots.write_parts(left.select("row.*"), root, name, key)
+    try:
+        # A list of some MB goes to every task, which then rewrites stored files without a shuffle.
+        short = listed.count() <= SHORT_LIST
+        sought = F.broadcast(listed) if short else listed
+        for name in snapshot.tables:
+            rows = snapshots.read(spark, root, name, snapshot)
+            if not {"initiator_id", "line"} & set(rows.columns):
+                continue
+            dated = _with_users(rows).select("row.date", "initiator_id")
+            hit = dated.join(sought, "initiator_id", "left_semi").groupBy("date").count().collect()
+            lost[name] = sum(row["count"] for row in hit)
+            touched = [snapshots.part_name(row.date) for row in hit]
+            if touched:
+                left = _with_users(snapshots.read(spark, root, name, snapshot, touched)).join(sought, "initiator_id", "left_anti")
+                changed[name] = {part: [] for part in touched} | snapshots.write_parts(left.select("row.*"), root, name, key, clustered=short)
+    finally:
+        listed.unpersist()
     if changed:
         snapshots.publish(spark, root, snapshot, changed, note={"erased": lost})
     return lost

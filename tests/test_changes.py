@@ -130,6 +130,20 @@ def test_erasure_touches_only_dates_of_listed_users(spark, tmp_root, monkeypatch
     assert set(snapshots.superseded_folders(spark, tmp_root)) == folders(base) - folders(now) != set()
 
 
+def test_erasure_of_a_short_list_moves_no_rows_between_tasks(spark, tmp_root, monkeypatch):
+    strict_rows(spark, tmp_root, log(spark))
+    plans, write = [], snapshots.write_parts
+
+    def noted(rows, *args, clustered=False):
+        plans.append((clustered, rows._jdf.queryExecution().executedPlan().toString()))
+        return write(rows, *args, clustered=clustered)
+
+    monkeypatch.setattr(snapshots, "write_parts", noted)
+    changes.erase_users(spark, tmp_root, spark.createDataFrame([(1,)], "initiator_id long"))
+    assert len(plans) == 2
+    assert all(clustered and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for clustered, plan in plans)
+
+
 def test_withdrawal_takes_back_each_row_as_often_as_the_files_brought_it(spark, tmp_root, monkeypatch):
     before = strict_rows(spark, tmp_root, log(spark))
     others = strict_rows(spark, tmp_root + "-others", log(spark).where("source_file <> 'f1'"))
