@@ -97,7 +97,8 @@ def rejected_events(event_log: DataFrame) -> DataFrame:
     them. ``stored_without_time`` tells that the strict ingest keeps the line's
     row, with a null time.
     """
-    parsed = parse_lines(event_log, keep=["line_id"])
+    # a line that spells no stored event in any case, nor any \u escape, can hold none and is not parsed
+    parsed = parse_lines(stored_event_candidates(event_log.select("line_id", "line", F.lower("line").alias("folded")), "folded"), keep=["line_id"])
     event, time = mended_event(F.col("event")), mended_time(F.col("timestamp"))
     strict = F.coalesce(F.col("event").isin(*EVENT_ATTRIBUTE), F.lit(False))
     mended = parsed.select(

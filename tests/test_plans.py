@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventlens.operators.events import split_events
+from eventlens.operators.events import rejected_events, split_events
 from eventlens.plans import blocks, reports
 
 
@@ -51,3 +51,8 @@ def test_batch_reports_run_no_python(spark, sf0001):
 )
 def test_each_line_is_parsed_once(spark, sf0001, job):
     assert plan_text(job(spark, sf0001)).lower().count("parsejson") == 1
+
+
+def test_recovery_parses_only_lines_that_spell_a_stored_event(spark, sf0001):
+    physical = plan_text(rejected_events(reports.event_log(spark, sf0001)))
+    assert all("Contains(lower(line#" in physical and f"), {event})" in physical for event in ("registered", "app_loaded"))
