@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import parse_lines
 from eventlens.functions.periods import utc_date
-from eventlens.operators.events import rejected_events, stored_event_rows, tables_from_rows
-from eventlens.plans.ingest import parsed_batches
+from eventlens.operators.events import filter_event_type, rejected_events, stored_event_rows, tables_from_rows
+from eventlens.plans.ingest import numbered_batches
 from eventlens.plans.reports import event_log
 from eventlens.session import fresh_dir
 from eventlens.sources import snapshots
 from eventlens.sources.commit import _Fs
-from eventlens.sources.schemas import EVENT_ATTRIBUTE, conform_event_table, table_schema
+from eventlens.sources.schemas import EVENT_ATTRIBUTE, conform_event_table, table_columns, table_schema
 from eventlens.sources.tables import combine_tables
 
 SCHEMAS = {event: table_schema(event) for event in EVENT_ATTRIBUTE}
@@ -49,9 +49,10 @@ def ingest_incremental_files(spark: SparkSession, event_log: DataFrame, root: st
 
     A batch of files is published with its rows of both tables and the names of
     its files, so a file is in both tables or in neither. Files of earlier runs
-    are skipped. Lines are read and parsed once for all batches. A long backlog is
-    taken in larger batches than ``files_per_batch``. ``max_batches`` stops early
-    (the next run goes on). Returns the number of batches.
+    are skipped. The rows of all batches are parsed and written at once, each batch's
+    to folders of its own, and the batches are then published one by one. A long
+    backlog is taken in larger batches than ``files_per_batch``. ``max_batches``
+    bounds a run (the next one goes on). Returns the number of batches.
     """
     if files_per_batch < 1:
         raise ValueError("files_per_batch must be at least 1")
@@ -61,16 +62,23 @@ def ingest_incremental_files(spark: SparkSession, event_log: DataFrame, root: st
         files = files.join(snapshots.read(spark, root, LANDED, snapshot), "source_file", "left_anti")
     # The names are metadata: one row for each landing file that is still to do.
     order = [row.source_file for row in files.orderBy("arrived_at", "source_file").select("source_file").collect()]
-    with parsed_batches(event_log, order, files_per_batch, max_batches) as batches:
-        for batch, tables in batches:
-            key = snapshots.new_key("landed")
-            changed = {
-                event: snapshots.added(snapshot, event, snapshots.write_parts(conform_event_table(part, event), root, event, key))
-                for event, part in tables.items()
-            }
-            names = spark.createDataFrame([(name,) for name in batch], "source_file string").coalesce(1)
-            changed[LANDED] = snapshots.added(snapshot, LANDED, snapshots.write_parts(names, root, LANDED, key))
-            snapshot = snapshots.publish(spark, root, snapshot, changed, _schemas(**{LANDED: names}), {"landed": len(batch)})
+    batches, rows = numbered_batches(event_log, order, files_per_batch, max_batches)
+    if not batches:
+        return 0
+    key, schema = snapshots.new_key("landed"), "source_file string, batch int"
+    names = spark.createDataFrame([(name, number) for number, batch in enumerate(batches) for name in batch], schema).coalesce(1)
+    written = {LANDED: snapshots.write_batches(names, root, LANDED, key)}
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for event in EVENT_ATTRIBUTE:
+            part = filter_event_type(rows, event).select("batch", *table_columns(event))
+            written[event] = snapshots.write_batches(part, root, event, key)
+    finally:
+        rows.unpersist()
+    schemas = _schemas(**{LANDED: names.select("source_file")})
+    for number, batch in enumerate(batches):
+        changed = {name: snapshots.added(snapshot, name, parts.get(number, {})) for name, parts in written.items()}
+        snapshot = snapshots.publish(spark, root, snapshot, changed, schemas, {"landed": len(batch)})
     return len(batches)
 
 

@@ -63,12 +63,12 @@ def parsed_once(event_log: DataFrame, line_col: str = "line"):
         rows.unpersist()
 
 
-@contextmanager
-def parsed_batches(event_log: DataFrame, files: list[str], files_per_batch: int, max_batches: int | None = None):
-    """Landing files in batches, in the given order: each batch's files and its rows of both tables.
+def numbered_batches(
+    event_log: DataFrame, files: list[str], files_per_batch: int, max_batches: int | None = None
+) -> tuple[list[list[str]], DataFrame]:
+    """Landing files in batches, in the given order, and the parsed rows of them all with their ``batch`` number.
 
-    Lines are read and parsed once for all batches and kept with their batch's
-    number. A batch takes ``files_per_batch`` files, or more of a long backlog
+    A batch takes ``files_per_batch`` files, or more of a long backlog
     (see :func:`~eventlens.sources.tables.batch_size`).
     """
     size = batch_size(files_per_batch, len(files))
@@ -76,7 +76,14 @@ def parsed_batches(event_log: DataFrame, files: list[str], files_per_batch: int,
     numbers = [(name, number) for number, batch in enumerate(batches) for name in batch]
     places = event_log.sparkSession.createDataFrame(numbers, "source_file string, batch int")
     lines = event_log.join(F.broadcast(places), "source_file")
-    rows = stored_event_rows(lines, keep=("batch",)).persist(StorageLevel.MEMORY_AND_DISK)
+    return batches, stored_event_rows(lines, keep=("batch",))
+
+
+@contextmanager
+def parsed_batches(event_log: DataFrame, files: list[str], files_per_batch: int, max_batches: int | None = None):
+    """Each batch's files and its rows of both tables; lines are read and parsed once for all batches."""
+    batches, rows = numbered_batches(event_log, files, files_per_batch, max_batches)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield [(batch, tables_from_rows(rows.where(F.col("batch") == number))) for number, batch in enumerate(batches)]
     finally:

@@ -111,6 +111,20 @@ def write_parts(rows: DataFrame, root: str, name: str, key: str, clustered: bool
     return {day: [f"{folder}/{day}"] for day in _Fs(rows.sparkSession, root).children(f"{base}/{folder}") if day.startswith("date=")}
 
 
+def write_batches(rows: DataFrame, root: str, name: str, key: str) -> dict[int, Parts]:
+    """Write the rows of many batches, told apart by ``batch``, in one job; each batch's parts, for :func:`publish`."""
+    base, folder, fs = root.rstrip("/"), f"changes/{key}/{name}", _Fs(rows.sparkSession, root)
+    dated = "date" in rows.columns
+    writer = rows.hint("rebalance", "batch", "date").write.partitionBy("batch", "date") if dated else rows.write.partitionBy("batch")
+    writer.parquet(f"{base}/{folder}")
+    found = {}
+    for batch in fs.children(f"{base}/{folder}"):
+        if batch.startswith("batch="):
+            days = [day for day in fs.children(f"{base}/{folder}/{batch}") if day.startswith("date=")] if dated else []
+            found[int(batch[6:])] = {day: [f"{folder}/{batch}/{day}"] for day in days} if dated else {WHOLE: [f"{folder}/{batch}"]}
+    return found
+
+
 def added(base: Snapshot, name: str, parts: Parts) -> Parts:
     """``parts`` beside what ``base`` holds for the same dates."""
     held = base.tables.get(name, {})

@@ -202,3 +202,18 @@ def test_a_large_date_ends_as_files_of_about_the_target_size(spark, tmp_root):
     sizes = [os.path.getsize(f"{tmp_root}/{folder}/{name}") for name in os.listdir(f"{tmp_root}/{folder}") if name.endswith(".parquet")]
     assert len(sizes) > 2 and all(target / 2 < size < target * 2 for size in sizes)
     assert changes.read_tables(spark, tmp_root).distinct().count() == 40000
+
+
+def test_more_batches_of_landing_files_take_no_more_spark_jobs(spark, tmp_root):
+    def jobs(files_per_batch):
+        group = f"landing-{files_per_batch}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            batches = changes.ingest_incremental_files(spark, log(spark), f"{tmp_root}/{group}", files_per_batch)
+        finally:
+            spark.sparkContext._jsc.clearJobGroup()
+        return batches, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (one, least), (four, most) = jobs(4), jobs(1)
+    assert (one, four) == (1, 4)
+    assert most <= least + 2  # listing a few more folders
