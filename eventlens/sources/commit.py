@@ -20,14 +20,25 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.sources.tables import cluster_by_date, spread_small_writes
 
 CHOSEN = "_CHOSEN"
 FILES = "_FILES"
+THREADS = 8
+
+
+def _side_by_side(spark: SparkSession, do: Callable, items: Iterable) -> None:
+    """``do`` each item in one of a few threads; their Spark jobs belong to the caller's job group."""
+    with ThreadPoolExecutor(THREADS) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(do), item) for item in items]:
+            done.result()
 
 
 class _Fs:
@@ -131,13 +142,17 @@ def stage_batch(
     base = f"{staging_root(root)}/{batch_key}"
     if not fs.exists(f"{base}/{CHOSEN}"):
         attempt = uuid.uuid4().hex
+
+        def write(frame: tuple[str, DataFrame]) -> None:
+            name, rows = frame
+            target = f"{base}/{attempt}/{name}"
+            if "date" in rows.columns:
+                cluster_by_date(rows, num_partitions).write.mode("errorifexists").partitionBy("date").parquet(target)
+            else:
+                rows.write.mode("errorifexists").parquet(target)
+
         with spread_small_writes(spark):
-            for name, rows in frames.items():
-                target = f"{base}/{attempt}/{name}"
-                if "date" in rows.columns:
-                    cluster_by_date(rows, num_partitions).write.mode("errorifexists").partitionBy("date").parquet(target)
-                else:
-                    rows.write.mode("errorifexists").parquet(target)
+            _side_by_side(spark, write, frames.items())
         if not fs.create_exclusive(f"{base}/{attempt}/{FILES}", "\n".join(files)):
             raise FileExistsError(f"{base}/{attempt}/{FILES}")
         fs.create_exclusive(f"{base}/{CHOSEN}", attempt)
@@ -149,6 +164,7 @@ def publish_batch(spark: SparkSession, root: str, batch_key: str) -> list[str]:
     fs = _Fs(spark, root)
     base = f"{staging_root(root)}/{batch_key}"
     attempt = fs.read_text(f"{base}/{CHOSEN}").strip()
+    moves = []
     for name in fs.children(f"{base}/{attempt}"):
         if name.startswith(("_", ".")):
             continue
@@ -156,7 +172,8 @@ def publish_batch(spark: SparkSession, root: str, batch_key: str) -> list[str]:
         for rel in fs.data_files(src_root):
             folder, _, file_name = rel.rpartition("/")
             dest_dir = f"{root.rstrip('/')}/{name}" + (f"/{folder}" if folder else "")
-            fs.move(f"{src_root}/{rel}", f"{dest_dir}/{batch_key}-{file_name}")
+            moves.append((f"{src_root}/{rel}", f"{dest_dir}/{batch_key}-{file_name}"))
+    _side_by_side(spark, lambda move: fs.move(*move), moves)
     files_path = f"{base}/{attempt}/{FILES}"
     return [f for f in fs.read_text(files_path).split("\n") if f] if fs.exists(files_path) else []
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 import time
 
 import pyarrow as pa
@@ -161,3 +162,14 @@ def test_dedupe_forgets_by_arrival_time_only(spark, tmp_root, monkeypatch):
     assert sorted((r.source_file, r.line) for r in jobs.deduped_lines(spark, out).collect()) == [("a", "x"), ("a", "y"), ("c", "x"), ("c", "y")]
     days = snapshots.current(spark, out).tables["digests"]
     assert sorted(days) == [f"date={(BASE + n * day).date()}" for n in (0, 4)]
+
+
+def test_tables_of_a_batch_are_written_side_by_side(spark, tmp_root, monkeypatch):
+    from eventlens.sources import commit
+
+    both, cluster = threading.Barrier(2, timeout=30), commit.cluster_by_date
+    monkeypatch.setattr(commit, "cluster_by_date", lambda *args: both.wait() >= 0 and cluster(*args))
+    rows = spark.createDataFrame([(1, BASE.date())], "id int, date date")
+    commit.stage_batch(spark, tmp_root, "batch", {"one": rows, "two": rows}, ["a"])
+    assert commit.publish_batch(spark, tmp_root, "batch") == ["a"]
+    assert [spark.read.parquet(f"{tmp_root}/{name}").count() for name in ("one", "two")] == [1, 1]
