@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import parse_lines
-from eventlens.operators.quality import bad_log_lines
+from eventlens.operators.events import tables_from_rows
+from eventlens.operators.quality import first_failure
 from eventlens.operators.retention import period_key
 from eventlens.functions.periods import utc_date
 from eventlens.sources import snapshots
@@ -91,18 +92,21 @@ def stream_ingest(
     runs again after a failure adds nothing twice. With ``database`` the
     tables are kept registered in the catalog.
     """
-    from eventlens.plans.ingest import parsed_once
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         key = stream_batch_key(spark, checkpoint, batch_id)
-        lines = batch.persist()
+        places = ["line_id", "source_file", "line_no"]
+        parsed = parse_lines(batch, keep=[*places, "line"]).withColumn("reason", first_failure())
+        # only lines to set aside keep their text
+        text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        rows = parsed.select(*places, "reason", text, "channel", "device_type", "event", "time", "initiator_id", "date").persist()
         try:
-            with parsed_once(lines) as tables:
-                frames = {event: conform_event_table(rows, event) for event, rows in tables.items()}
-                frames["bad_lines"] = bad_log_lines(lines)
-                stage_batch(spark, root, key, frames, [])
+            rows.count()  # parses the lines, before the three tables are written side by side
+            frames = {event: conform_event_table(part, event) for event, part in tables_from_rows(rows).items()}
+            frames["bad_lines"] = rows.where("reason is not null").select(*places, "reason", "line")
+            stage_batch(spark, root, key, frames, [])
         finally:
-            lines.unpersist()
+            rows.unpersist()
         publish_batch(spark, root, key)
         if database:
             for event in EVENTS:

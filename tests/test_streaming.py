@@ -164,6 +164,22 @@ def test_dedupe_forgets_by_arrival_time_only(spark, tmp_root, monkeypatch):
     assert sorted(days) == [f"date={(BASE + n * day).date()}" for n in (0, 4)]
 
 
+def test_ingest_parses_each_line_once_for_all_its_tables(spark, tmp_root, monkeypatch):
+    from eventlens.functions import parsing
+
+    parse, parses = parsing._line_values, []
+    monkeypatch.setattr(parsing, "_line_values", lambda *args: parses.append(1) or parse(*args))
+    # made-up lines: whole events, one without a time, one of another type, one that is no JSON
+    lines = [reg(BASE, 1), load(BASE, 2), '{"event":"app_loaded","initiator_id":3}', load(BASE, 4).replace("app_loaded", "clicked"), "not json"]
+    land(tmp_root + "/landing", [("a", BASE, lines)])
+    jobs.stream_ingest(spark, jobs.read_landing_stream(spark, tmp_root + "/landing"), tmp_root + "/root", tmp_root + "/ck")
+    stored = {name: spark.read.parquet(f"{tmp_root}/root/{name}").collect() for name in ("registered", "app_loaded", "bad_lines")}
+    assert [r.initiator_id for r in stored["registered"]] == [1]
+    assert sorted(r.initiator_id for r in stored["app_loaded"]) == [2, 3]
+    assert sorted((r.line_id, r.reason, r.line) for r in stored["bad_lines"]) == [(2, "bad_time", lines[2]), (4, "not_object", lines[4])]
+    assert len(parses) == 1
+
+
 def test_tables_of_a_batch_are_written_side_by_side(spark, tmp_root, monkeypatch):
     from eventlens.sources import commit
 
