@@ -10,6 +10,7 @@ leaves the former snapshot in force, and its half-written folders are never read
 
     <root>/registered/date=2024-12-01/...            written by the first ingest
     <root>/changes/<key>/registered/date=.../...     written by a later change
+    <root>/changes/<key>/registered/batch=.../...    written for many changes at once, then by date
     <root>/snapshots/00000002.json                   names the folders in force
 
 Tables may have any columns; those without a ``date`` are one part. The file
