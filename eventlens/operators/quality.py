@@ -61,6 +61,16 @@ def repeat_registrations(registered: DataFrame) -> DataFrame:
     return per_user.where(F.col("registrations") >= 2)
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt over partitions of the size that adaptive execution is told to aim at.
+
+    A task that aggregates nearly distinct rows holds most of them in memory.
+    What it is given here depends neither on the input's size nor on how tightly
+    its files are packed, and equal rows are still spread over many tasks.
+    """
+    return rows.withColumn("_deal", F.monotonically_increasing_id()).hint("rebalance", "_deal").drop("_deal")
+
+
 def _duplicates(df: DataFrame, table: str) -> DataFrame:
     cols = df.columns
     per_row = df.where(F.col("initiator_id").isNotNull() & F.col("time").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -188,7 +198,7 @@ def dedupe_event_log(event_log: DataFrame) -> DataFrame:
     lines, a retrying client) is reduced in each task before the shuffle.
     """
     first = F.struct("arrived_at", "source_file", "line_no", "line_id")
-    kept = event_log.groupBy("line").agg(F.min(first).alias("_k"))
+    kept = _dealt(event_log).groupBy("line").agg(F.min(first).alias("_k"))
     return kept.select(
         F.col("_k.line_id").alias("line_id"),
         F.col("_k.source_file").alias("source_file"),

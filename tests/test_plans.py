@@ -56,3 +56,13 @@ def test_each_line_is_parsed_once(spark, sf0001, job):
 def test_recovery_parses_only_lines_that_spell_a_stored_event(spark, sf0001):
     physical = plan_text(rejected_events(reports.event_log(spark, sf0001)))
     assert all("Contains(lower(line#" in physical and f"), {event})" in physical for event in ("registered", "app_loaded"))
+
+
+@pytest.mark.parametrize("job", [reports.dedupe_event_log])
+def test_nearly_distinct_rows_are_dealt_out_before_they_are_aggregated(spark, sf0001, job):
+    physical = plan_text(job(spark, sf0001))
+    # from the scan upwards: no aggregate before the first shuffle
+    scans = physical.split("FileScan")[:-1]
+    for above in scans:
+        assert "Aggregate" not in above.rpartition("REBALANCE_PARTITIONS")[2]
+        assert "REBALANCE_PARTITIONS" in above
