@@ -73,7 +73,8 @@ def _dealt(rows: DataFrame) -> DataFrame:
 
 def _duplicates(df: DataFrame, table: str) -> DataFrame:
     cols = df.columns
-    per_row = df.where(F.col("initiator_id").isNotNull() & F.col("time").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    usable = _dealt(df.where(F.col("initiator_id").isNotNull() & F.col("time").isNotNull()))
+    per_row = usable.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_pair = per_row.groupBy("initiator_id", "time").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_pair.where(F.col("copies") >= 2).select(F.lit(table).alias("table"), "initiator_id", "time", "copies", "distinct_rows")
 

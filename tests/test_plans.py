@@ -58,7 +58,7 @@ def test_recovery_parses_only_lines_that_spell_a_stored_event(spark, sf0001):
     assert all("Contains(lower(line#" in physical and f"), {event})" in physical for event in ("registered", "app_loaded"))
 
 
-@pytest.mark.parametrize("job", [reports.dedupe_event_log])
+@pytest.mark.parametrize("job", [reports.dedupe_event_log, reports.duplicate_event_rows])
 def test_nearly_distinct_rows_are_dealt_out_before_they_are_aggregated(spark, sf0001, job):
     physical = plan_text(job(spark, sf0001))
     # from the scan upwards: no aggregate before the first shuffle
