@@ -10,12 +10,13 @@ without losing or doubling input.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import parse_lines
-from eventlens.operators.events import tables_from_rows
+from eventlens.operators.events import stored_event_rows, tables_from_rows
 from eventlens.operators.quality import first_failure
 from eventlens.operators.retention import period_key
 from eventlens.functions.periods import utc_date
@@ -43,6 +44,18 @@ def read_landing_stream(spark: SparkSession, landing: str, files_per_trigger: in
     )
 
 
+@contextmanager
+def _files_looked_up_in_few_tasks(spark: SparkSession):
+    """Spark looks up each of a batch's files in a task of its own, unless told to share them among fewer tasks."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(previous), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _run(writer, available_now: bool, timeout_s: float | None, state_partitions: int | None = None):
     """Start a query; with ``available_now`` process what has landed and stop.
 
@@ -66,7 +79,9 @@ def _run(writer, available_now: bool, timeout_s: float | None, state_partitions:
         for key, value in previous.items():
             spark.conf.set(key, value)
     if available_now:
-        if query.awaitTermination(timeout_s) is False:
+        with _files_looked_up_in_few_tasks(spark):
+            finished = query.awaitTermination(timeout_s)
+        if finished is False:
             query.stop()
             raise TimeoutError(f"the stream had not processed all input after {timeout_s} seconds; a restart goes on from its checkpoint")
         if query.exception() is not None:
@@ -293,9 +308,9 @@ def stream_retention_state(
     some key has both flags, whichever side arrived first. Nothing is dropped
     for lateness, so state is not expired.
     """
-    parsed = parse_lines(stream, keep=[]).where(F.col("is_object") & F.col("event").isin(*EVENTS) & F.col("initiator_id").isNotNull())
+    parsed = stored_event_rows(stream).where(F.col("initiator_id").isNotNull())
     is_reg = F.col("event") == "registered"
-    d = utc_date("time")
+    d = F.col("date")
     key = F.when(F.col("time").isNotNull(), F.when(is_reg, period_key("week", d, True)).otherwise(period_key("week", d, False)))
     keyed = parsed.select("initiator_id", key.alias("key"), is_reg.alias("is_reg"))
     state = keyed.groupBy("initiator_id", "key").agg(F.bool_or("is_reg").alias("r"), F.bool_or(~F.col("is_reg")).alias("l"))

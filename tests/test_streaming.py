@@ -134,6 +134,25 @@ def test_a_backlog_of_many_small_files_takes_few_batches(spark, tmp_root):
     assert jobs.deduped_lines(spark, out).count() == 30
 
 
+def test_a_batch_of_many_files_looks_them_up_in_few_tasks(spark, tmp_root):
+    files = spark.sparkContext.defaultParallelism + 40
+    land(tmp_root + "/landing", [(f"{n:02d}", BASE, [reg(BASE, n)]) for n in range(files)])
+    out = tmp_root + "/out"
+    query = jobs.stream_retention_state(spark, jobs.read_landing_stream(spark, tmp_root + "/landing", files), out, out + "/ck", state_partitions=2)
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(stage) for job in seen.getJobIdsForGroup(str(query.runId)) for stage in seen.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= spark.sparkContext.defaultParallelism
+    assert jobs.retention_from_state(spark, out).first().total == files
+
+
+def test_weekly_retention_parses_only_lines_that_spell_a_stored_event(spark, tmp_root, monkeypatch):
+    land(tmp_root + "/landing", [("a", BASE, [reg(BASE)])])
+    plans = []
+    monkeypatch.setattr(jobs, "_run", lambda writer, *_: plans.append(writer._df._jdf.queryExecution().analyzed().toString()))
+    jobs.stream_retention_state(spark, jobs.read_landing_stream(spark, tmp_root + "/landing"), tmp_root, tmp_root + "/ck")
+    assert all(f"Contains(line#" in plans[0] and f", {event})" in plans[0] for event in jobs.EVENTS)
+
+
 def test_a_second_stream_into_the_same_tables_adds_its_rows(spark, tmp_root):
     for rank in (1, 2):
         land(f"{tmp_root}/landing{rank}", [("a", BASE, [reg(BASE, rank)])])
