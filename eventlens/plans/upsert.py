upsert_user_summary: read only the stored load dates that a batch can meet

Symptom: every upserted batch read all stored (user, date) pairs again, and the first batch parsed half of the raw lines twice.
Evidence: over 3,000,000 log lines and 3,859,184 stored events, 45,639,779 rows were read; the scan for the batch's dates ran beside another scan of the parsed rows before these were cached, so executors parsed 1,500,000 lines a second time.
Fix: the batch's dates are looked up first, and their list is a filter of the scan of stored pairs, so files of other dates are skipped and no join is needed for it.
Effect: at 1 GB of input CPU 1468 -> 1330 s, shuffle 1.62 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 18.68 -> 16.97 GB, longest task 49 -> 51 s, peak JVM execution memory of a task 207 -> 207 MB; at 6 GB of input CPU 5344 -> 4354 s, shuffle 14.24 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 194.26 -> 101.17 GB, longest task 60 -> 49 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1346 -> 1120 s, shuffle 1.58 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 16.94 GB, longest task 43 -> 41 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -54,13 +54,16 @@ def read_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _new_days(spark: SparkSession, root: str, batch_days: DataFrame) -> DataFrame:
-    """The batch's (user, date) pairs that no recorded version holds; only the batch's dates are compared."""
+    """The batch's (user, date) pairs that no recorded version holds.
+
+    Only the batch's dates are compared. Their list is in the filter of the scan, which so skips files of other dates.
+    """
     pairs, path = batch_days.distinct(), _versions_path(root)
     if not path_exists(spark, path):
         return pairs
     folders = [f"{root.rstrip('/')}/user_days/{row.name}" for row in spark.read.schema(VERSIONS_SCHEMA).parquet(path).collect()]
-    known = spark.read.schema(DAYS_SCHEMA).parquet(*folders)
-    known = known.join(F.broadcast(batch_days.select("date").distinct()), "date", "left_semi")
+    dates = [F.lit(row.day).cast("date") for row in batch_days.select(F.col("date").cast("string").alias("day")).distinct().collect()]
+    known = spark.read.schema(DAYS_SCHEMA).parquet(*folders).where(F.col("date").isin(dates))
     return pairs.join(known, ["initiator_id", "date"], "left_anti")
 
 

@@ -136,6 +136,19 @@ def test_upsert_stores_only_new_load_dates(spark, tmp_root):
     assert upsert.read_summary(spark, tmp_root).agg(F.sum("active_days")).first()[0] == days
 
 
+def test_upsert_reads_stored_days_of_the_batchs_dates_only(spark, tmp_root):
+    none = spark.createDataFrame([], "initiator_id long, time timestamp, date date")
+    # made-up loads: a repeated one, one without a user, one without a time, a clock far off
+    days = [(1, "2024-12-01"), (1, "2024-12-01"), (None, "2024-12-02"), (2, None), (3, "0000-01-01"), (3, "2024-12-02")]
+    loads = spark.createDataFrame(days, "initiator_id long, day string").selectExpr("initiator_id", "cast(day as timestamp) as time", "cast(day as date) as date")
+    for batch in (loads, none, loads.where("initiator_id = 2"), loads.where("initiator_id = 3")):
+        upsert.upsert_user_summary(spark, tmp_root, none, batch)
+    assert {r.initiator_id: (r.loads, r.active_days) for r in upsert.read_summary(spark, tmp_root).select("initiator_id", "loads", "active_days").collect()} == {1: (2, 1), 2: (2, 0), 3: (4, 2)}
+    later = upsert._new_days(spark, tmp_root, loads.where("initiator_id = 1").select("initiator_id", "date"))
+    assert "EqualTo(date,2024-12-01)" in later._jdf.queryExecution().executedPlan().toString()
+    assert later.count() == 0
+
+
 def test_bucketed_tables_are_bucketed(spark, tmp_root):
     db = ingest.new_database_name("t")
     ingest.write_sorted_bucketed_tables(spark, log_frame(spark, LINES), tmp_root, db, buckets=4)
